@@ -7,6 +7,7 @@ reaches, so a lost executor never takes a needed file with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not current.isEmpty():
         return current.get()
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a fresh local folder
+        # serves, and is recorded in the session setting.
+        local = tempfile.mkdtemp(prefix="carehouse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", local)
+        spark.sparkContext.setCheckpointDir(local)
+        return local
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to a shared file system path."
     )
