@@ -59,7 +59,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
