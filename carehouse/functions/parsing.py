@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from carehouse.schemas import MAX_TEXT_LENGTH, MISSING_TOKENS
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
-
 # Accepted date layouts, tried in this order: ISO first, then day-first. Each pairs a
 # shape check (exact digit counts and separators) with the parse pattern.
 DATE_LAYOUTS = [
@@ -48,18 +45,15 @@ def fill_missing(c: Column | str, fill: str = "0") -> Column:
     return F.when(is_missing(c), F.lit(fill)).otherwise(c)
 
 
-def trim_space(c: Column | str) -> Column:
-    """Strip surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _SURROUNDING_SPACE, "")
-
-
 def parse_int32(c: Column | str) -> Column:
     """An optionally signed decimal integer that fits 32 bits, after trimming; else null.
 
-    '12.0', '1,5', 'abc' and out-of-range values give null, never 0.
+    '12.0', '1,5', 'abc' and out-of-range values give null, never 0. Spark's
+    ``try_cast`` to int states exactly this rule (it trims surrounding white space and
+    accepts only a signed run of decimal digits in range), with no regular expression
+    on the hot path.
     """
-    t = trim_space(c)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))
+    return _col(c).try_cast("int")
 
 
 def is_bad_int32(c: Column | str) -> Column:

@@ -39,7 +39,7 @@ from carehouse.plans.load import (
 )
 from carehouse.plans.suite import export_report as _export, read_export, report_suite as _suite
 from carehouse.plans.warehouse import Warehouse
-from carehouse.session import configure, work_dir
+from carehouse.session import configure, stage, work_dir
 from carehouse.sources.feed import feed_lines
 from carehouse.sources.lookups import scan_age_bands, scan_departments
 from carehouse.sources.stored import read_table, read_warehouse
@@ -290,7 +290,7 @@ def suspected_share_by_month_region_from_feed(spark: SparkSession, folder: str)
     batch = _batch(spark, folder)
     known = known_departments(_t(spark, folder, "departement"), batch.departements_src)
     decisions = delivery_decisions(batch.lines, batch.deliveries, known, _t(spark, folder, "age"))
-    lines = clean.clean_feed(accepted_lines(batch.lines, decisions.checkpoint(eager=True)))
+    lines = clean.clean_feed(accepted_lines(batch.lines, stage(decisions, "delivery_decisions")))
     visits = lines.select(
         "date_de_passage",
         F.col("dep").alias("num_departement"),
@@ -447,7 +447,7 @@ def upsert_feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
     batch = _batch(spark, folder)
     known = known_departments(_t(spark, folder, "departement"), batch.departements_src)
     decisions = delivery_decisions(batch.lines, batch.deliveries, known, _t(spark, folder, "age"))
-    lines = clean.clean_feed(accepted_lines(batch.lines, decisions.checkpoint(eager=True)))
+    lines = clean.clean_feed(accepted_lines(batch.lines, stage(decisions, "delivery_decisions")))
     state = merge_revisions(None, revision_candidates(lines, batch.deliveries))
     path = work_dir(spark, "current_state")
     state.write.mode("errorifexists").parquet(path)

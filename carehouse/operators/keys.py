@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carehouse.session import checkpoint_dir
+from carehouse.session import stage
 
 DEFAULT_ORDER = ["delivery_id", "line_no"]
 
@@ -31,19 +31,21 @@ def assign_surrogate_keys(
     """Add ``id_column`` numbering ``lines`` from ``start_after + 1`` in a total order.
 
     ``order`` lists the leading sort columns (default delivery_id, line_no); the
-    remaining columns break ties. The sorted lines are checkpointed to the shared
-    checkpoint folder so the counted partitions are exactly the numbered ones, and a
-    lost executor cannot renumber anything. Output: id, then the input columns.
+    remaining columns break ties. The sorted lines are staged as a Parquet table in
+    the shared work folder with their partition and position, so the counted
+    partitions are exactly the numbered ones and a lost executor cannot renumber
+    anything. Output: id, then the input columns.
     """
-    checkpoint_dir(lines.sparkSession)
     leading = list(order or DEFAULT_ORDER)
     ties = [c for c in lines.columns if c not in leading]
     columns = lines.columns
-    staged = (
+    # Partition index and position are stored with each row, so the numbering below
+    # depends only on stored values, not on how the staged table is read back.
+    staged = stage(
         lines.orderBy(*[F.col(c).asc_nulls_first() for c in leading + ties])
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "keyed_lines",
     )
     sizes = staged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

@@ -22,6 +22,7 @@ from carehouse.operators.clean import clean_departments, clean_feed
 from carehouse.operators.keys import assign_surrogate_keys
 from carehouse.operators.validate import accepted_lines, delivery_decisions
 from carehouse.plans.warehouse import Warehouse
+from carehouse.session import stage
 from carehouse.schemas import (
     ADMISSION_MEASURES,
     KEPT_COUNT_COLUMNS,
@@ -92,7 +93,8 @@ def prepare_load(warehouse: Warehouse, batch: FeedBatch, mode: str) -> LoadResul
     known = warehouse.table("departement").select("num_departement")
     decisions = delivery_decisions(
         batch.lines, batch.deliveries, known, warehouse.table("age")
-    ).checkpoint(eager=True)
+    )
+    decisions = stage(decisions, "delivery_decisions")
     lines = clean_feed(accepted_lines(batch.lines, decisions))
     start_after = 0 if mode == "overwrite" else warehouse.max_key()
     keyed = assign_surrogate_keys(lines, start_after)

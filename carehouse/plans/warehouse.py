@@ -19,6 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carehouse.session import stage
 from carehouse.schemas import (
     AGE_SCHEMA,
     AGE_SEED,
@@ -119,7 +120,7 @@ class Warehouse:
         """Insert the seven fixed age rows whose id is not stored yet; returns those added."""
         seed = self.spark.createDataFrame(AGE_SEED, AGE_SCHEMA)
         added = seed.join(self.table("age").select("id_age"), "id_age", "left_anti")
-        added = added.checkpoint(eager=True)
+        added = stage(added, "age_seed")
         self.write("age", added)
         return added
 
@@ -133,7 +134,7 @@ class Warehouse:
         added = incoming.join(stored, "num_departement", "left_anti").select(
             "num_departement", "nom_departement", "nom_region"
         )
-        added = added.checkpoint(eager=True)
+        added = stage(added, "departments_added")
         self.write("departement", added)
         return added
 

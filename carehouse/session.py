@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; applied by ``configure``.
 RECOMMENDED_CONF = {
@@ -59,3 +59,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run's staged tables, under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/carehouse-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh shared work folder and read it back.
+
+    Cuts the lineage: later jobs read the stored rows instead of recomputing them, a
+    lost executor loses nothing, and each value (row positions included) is fixed
+    once, even if a later job re-plans.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
