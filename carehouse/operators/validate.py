@@ -93,7 +93,8 @@ def line_violations(raw: DataFrame, known_deps: DataFrame, age: DataFrame) -> Da
     Output: delivery_id, line_no, rule, column_name, raw_value (null for not_null).
     Identical repeated lines give identical rows; callers deduplicate as they need.
     """
-    lines = _with_lookups(raw, known_deps, age)
+    # The cheap boolean test runs first; only the rare bad lines build the rule list.
+    lines = _with_lookups(raw, known_deps, age).where(line_is_bad())
     found = F.array(
         *[
             F.when(

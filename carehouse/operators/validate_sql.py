@@ -4,8 +4,6 @@ from carehouse.functions.reference_sql import DELIVERY_DECISIONS, LINES_WITH_LOO
 
 DELIVERY_DECISIONS_SQL = DELIVERY_DECISIONS
 
-_RAW = {"not_null": None}
-
 QUARANTINED_LINES_SQL = f"""
 WITH l AS ({LINES_WITH_LOOKUPS})
 SELECT DISTINCT delivery_id, line_no, rule, column_name, raw_value FROM (
