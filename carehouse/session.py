@@ -7,7 +7,6 @@ reaches, so a lost executor never takes a needed file with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,27 +31,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's setting.
 
-    Raises when neither is set: checkpoints must not go to a machine-local folder.
+    A session that names neither gets a folder beside its tables, under
+    ``spark.sql.warehouse.dir``, which every executor reaches as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        jsc = spark.sparkContext._jsc
-        if jsc.sc().getCheckpointDir().isEmpty():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not current.isEmpty():
-        return current.get()
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster to share with: a fresh local folder
-        # serves, and is recorded in the session setting.
-        local = tempfile.mkdtemp(prefix="carehouse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-        return local
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared file system path."
-    )
+    context = spark.sparkContext._jsc.sc()
+    if not configured and not context.getCheckpointDir().isEmpty():
+        return context.getCheckpointDir().get()
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    if context.getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -70,4 +59,30 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkArea:
+    """Staged tables that last as long as one job: ``with WorkArea(spark, "load") as area``.
+
+    Every table staged through the area lies in one fresh folder, which leaving the
+    block deletes. Only use it for tables that nothing reads afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._folder = work_dir(spark, purpose)
+        self._count = 0
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        self._count += 1
+        path = f"{self._folder}/{self._count:03d}-{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> "WorkArea":
+        return self
+
+    def __exit__(self, *_) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
