@@ -47,6 +47,7 @@ MANIFEST_SCHEMA = (
 # that the tokenizer would do.
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 _CLOSING = b".,!?;:"
+_PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 
 
 class CorpusEncoder:
@@ -54,14 +55,20 @@ class CorpusEncoder:
 
     Word tokenizers of this kind (white space dropped, lower case, one BPE run per word)
     never merge across white space, nor between a letter and a closing mark, so the ids of
-    a text are those of its words in a row. Words already met come from a table of at most
-    ``remember`` entries, which starts afresh when it is full.
+    a text are those of its words in a row. Words already met come from a table; when it has
+    ``remember`` entries a new one starts, which takes over what is still in use.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 400_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # For lower-case Latin words, which need no normalizing and no splitting but at spaces.
+        self._plain = Tokenizer.from_str(tokenizer_json)
+        self._plain.normalizer = None
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if max(vocabulary.values(), default=0) < 65536 else "<u4")
         ends = [i for token, i in vocabulary.items() if token.endswith("</w>")]
@@ -69,14 +76,17 @@ class CorpusEncoder:
         self._ends_word[ends] = True
         self._remember = remember
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
         split = [self._words(t or "") for t in texts]
-        known = self._known
-        if len(known) > self._remember:
-            known.clear()
-        self._learn(set(itertools.chain.from_iterable(split)).difference(known))
+        if len(self._known) > self._remember:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        new = set(itertools.filterfalse(known.__contains__, itertools.chain.from_iterable(split)))
+        known.update((word, older[word]) for word in new.intersection(older))
+        self._learn(new.difference(older))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
@@ -94,10 +104,11 @@ class CorpusEncoder:
                 wanted.update(x for x in parts[word] if x not in known)
             else:
                 wanted.add(word)
-        plain = [w for w in wanted if w.decode().isalpha() and _BEYOND_LATIN.search(w.decode()) is None]
+        plain = [w for w in wanted if _PLAIN.fullmatch(w.decode())]
         other = list(wanted.difference(plain))
         if plain:
-            ids = np.array(self._encode_batch([b" ".join(plain).decode()])[0], dtype=self.dtype)
+            joined = self._plain.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)
+            ids = np.array(joined[0].ids, dtype=self.dtype)
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(plain):
                 width, data, start = self.dtype.itemsize, ids.tobytes(), 0
@@ -106,13 +117,12 @@ class CorpusEncoder:
                     start = end
             else:  # a vocabulary without word ends
                 other += plain
-        for word, ids in zip(other, self._encode_batch([w.decode() for w in other])):
-            known[word] = np.array(ids, dtype=self.dtype).tobytes()
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        for word, found in zip(other, encoded):
+            known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
         for word, (body, tail) in parts.items():
             known[word] = known[body] + known[tail]
 
-    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 _ENCODERS: dict[int, CorpusEncoder] = {}
