@@ -27,8 +27,12 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(own)
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links from larger ones."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,14 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
     with WorkArea(links.sparkSession, "components") as area:
         current = area.stage(pairs.distinct(), "links")
-        state = _state(current)
-        while True:
+        while not _are_stars(current):
             both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
             outer = _to_smallest(both, larger_only=True).distinct()
             current = area.stage(_to_smallest(outer, larger_only=False).distinct(), "links")
-            before, state = state, _state(current)
-            if before == state:
-                break
         members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
         roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
         return stage(members.unionByName(roots), "components")

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carehouse.llm.language_id import identify_languages, train_language_model
+from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, word_count
 from carehouse.llm.near_duplicates import near_duplicate_groups
 from carehouse.llm.packing import pack_documents
 from carehouse.llm.token_files import read_token_documents, write_token_files
+from carehouse.llm.vector_links import vector_links
+from carehouse.llm.vector_search import nearest_vectors
 from carehouse.session import stage, work_dir
 from carehouse.sources.stored import read_table
 
@@ -63,3 +66,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of copies and near copies that each document belongs to."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near copies and the group they form."""
+    return vector_links(read_table(spark, folder, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings to each one whose id is divisible by 50."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and place."""
+    return scan_licenses(read_table(spark, folder, "documents"))

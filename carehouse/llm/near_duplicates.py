@@ -13,13 +13,14 @@ time in the number of runs plus the number of coordinates, not their product.
 Joining: signatures are cut into bands; documents that share a band are candidates. In
 each bucket of candidates one member is compared with all others, so a bucket of n gives
 n - 1 comparisons, not n squared. A comparison is exact, on the runs themselves. Linked
-documents merge into groups, and buckets that still hold several groups are compared
-again around other members until a pass finds nothing new. Exact copies are one text
+documents merge into groups, and in buckets that still hold several groups a few other
+members are compared with all outside their own, until a pass finds nothing new. Exact copies are one text
 throughout. A pair at the threshold shares no band once in about 20,000 cases.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ from carehouse.session import WorkArea, stage
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SIGNATURE, BAND = 125, 5
+#: Members of a bucket that a pass after the first compares with the bucket's other groups.
+CHOSEN = 8
 
 _WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -156,14 +159,14 @@ def text_key() -> Column:
 
 
 def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose similarity is at least ``least``."""
+    """The groups of those pairs (a, b) of text keys whose similarity is at least ``least``."""
     for side in ("b", "a"):
         pairs = pairs.join(runs.select(F.col("key").alias(side), F.col("runs").alias(f"runs_{side}")), side)
-    return pairs.where(_similarity_of("runs_a", "runs_b") >= least).select("a", "b")
+    return pairs.where(_similarity_of("runs_a", "runs_b") >= least).select("group_a", "group_b").distinct()
 
 
 def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
-    """Text keys that belong to a group of near duplicates. Output: node, component."""
+    """The group of each text that shares a band with another one. Output: key, group."""
     spark = docs.sparkSession
     keyed = docs.select(text_key().alias("key"), "text").where("key is not null")
     with WorkArea(spark, "near-duplicates") as area:
@@ -175,38 +178,31 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
         runs = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
         runs = area.stage(runs.select("key", _runs_of("text").alias("runs")), "runs")
 
-        links, groups, turn = [], None, 0
-        while True:
-            # Order members by their key with some bits flipped; the first is compared with
-            # all. The first pass flips the same bits everywhere, which leaves few different
-            # pairs; later passes order each bucket in its own way.
-            flip = F.lit(0) if turn == 0 else F.xxhash64("band", F.lit(turn))
-            members = shared.withColumn("group", F.col("key"))
-            if groups is not None:
-                known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
-                members = shared.join(known, "key", "left").withColumn("group", F.coalesce("known", "key"))
-            chosen = members.groupBy("band").agg(
-                F.min(F.col("key").bitwiseXOR(flip)).alias("first"),
-                F.min("group").alias("low"),
-                F.max("group").alias("high"),
+        groups = area.stage(runs.select("key", F.col("key").alias("group")), "groups")
+        for turn in itertools.count():
+            # Members are ordered by their keys with some bits flipped, and the first is
+            # compared. The first pass flips none, so all buckets of a group choose alike;
+            # later passes choose several members of each bucket that has several groups.
+            flips = [F.xxhash64("band", F.lit(turn), F.lit(i)) for i in range(CHOSEN)] if turn else [F.lit(0)]
+            members = shared.join(groups, "key")
+            firsts = [F.min(F.col("key").bitwiseXOR(f)).alias(f"f{i}") for i, f in enumerate(flips)]
+            chosen = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), *firsts)
+            keys = F.array_distinct(F.array(*[F.col(f"f{i}").bitwiseXOR(f) for i, f in enumerate(flips)]))
+            chosen = chosen.where("low != high").select("band", F.explode(keys).alias("a"))
+            chosen = chosen.join(groups.select(F.col("key").alias("a"), F.col("group").alias("group_a")), "a")
+            other = (members["band"] == chosen["band"]) & (members["group"] != chosen["group_a"])
+            pairs = members.join(chosen, other).select(
+                F.least("a", "key").alias("a"),
+                F.greatest("a", "key").alias("b"),
+                F.least("group_a", "group").alias("group_a"),
+                F.greatest("group_a", "group").alias("group_b"),
             )
-            chosen = chosen.where("low != high").select("band", F.col("first").bitwiseXOR(flip).alias("a"))
-            pairs = members.join(chosen, "band").where("key != a")
-            if groups is not None:
-                heads = known.select(F.col("key").alias("a"), F.col("known").alias("known_a"))
-                pairs = pairs.join(heads, "a", "left").where(F.col("group") != F.coalesce("known_a", "a"))
-            pairs = pairs.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
             found = area.stage(_compare(pairs.distinct(), runs, least), "links")
             if found.isEmpty():
-                break
-            links.append(found)
-            everything = links[0]
-            for more in links[1:]:
-                everything = everything.unionByName(more)
-            groups, turn = connected_components(everything), turn + 1
-        if groups is None:
-            return spark.createDataFrame([], "node bigint, component bigint")
-        return groups
+                return stage(groups, "near-duplicates")
+            merged = connected_components(found)
+            groups = groups.join(merged, F.col("group") == F.col("node"), "left")
+            groups = area.stage(groups.select("key", F.coalesce("component", "group").alias("group")), "groups")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -219,8 +215,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     """
     groups = linked_texts(docs, least)
     keyed = docs.select("doc_id", text_key().alias("key"))
-    compared = keyed.where("key is not null").join(groups, F.col("key") == F.col("node"), "left")
-    compared = compared.select("doc_id", F.coalesce("component", "key").alias("group"))
+    compared = keyed.where("key is not null").join(groups, "key", "left")
+    compared = compared.select("doc_id", F.coalesce("group", "key").alias("group"))
     sizes = compared.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_rows"))
     grouped = compared.join(sizes, "group").select("doc_id", "group_id", "group_rows")
     alone = keyed.where("key is null").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_rows"))
@@ -235,8 +231,8 @@ def drop_near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> Data
     groups = linked_texts(docs, least)
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     keyed = docs.select("doc_id", text_key().alias("_key"), row.alias("_row"))
-    rows = keyed.where("_key is not null").join(groups, F.col("_key") == F.col("node"), "left")
-    rows = rows.select("doc_id", "_row", F.coalesce("component", "_key").alias("_group"))
+    rows = keyed.where("_key is not null").join(groups, F.col("_key") == F.col("key"), "left")
+    rows = rows.select("doc_id", "_row", F.coalesce("group", "_key").alias("_group"))
     # One row of each group, and how many rows are exactly like it.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     counted = rows.groupBy("_group", "doc_id", "_row").agg(F.count(F.lit(1)).alias("_times"))
