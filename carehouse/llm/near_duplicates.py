@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carehouse.functions.joins import broadcast_if_small
 from carehouse.llm.components import connected_components
 from carehouse.session import WorkArea, stage
 
@@ -38,7 +39,7 @@ RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SIGNATURE, BAND = 125, 5
 #: Members of a bucket that a pass after the first compares with the bucket's other groups.
-CHOSEN = 8
+CHOSEN = 2
 
 _WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -174,15 +175,16 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
         banded = area.stage(banded, "bands")
         shared = banded.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
         shared = area.stage(banded.join(shared, "band"), "shared-bands")
-        wanted = shared.select("key").distinct()
+        # Sent to all tasks when counted small, so that texts stay where they are.
+        wanted = broadcast_if_small(shared.select("key").distinct())
         runs = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
         runs = area.stage(runs.select("key", _runs_of("text").alias("runs")), "runs")
 
         groups = area.stage(runs.select("key", F.col("key").alias("group")), "groups")
         for turn in itertools.count():
             # Members are ordered by their keys with some bits flipped, and the first is
-            # compared. The first pass flips none, so all buckets of a group choose alike;
-            # later passes choose several members of each bucket that has several groups.
+            # compared. The first pass flips none, so buckets of a group tend to choose alike;
+            # later ones flip other bits in each bucket, so a pair meets in many orders.
             flips = [F.xxhash64("band", F.lit(turn), F.lit(i)) for i in range(CHOSEN)] if turn else [F.lit(0)]
             members = shared.join(groups, "key")
             firsts = [F.min(F.col("key").bitwiseXOR(f)).alias(f"f{i}") for i, f in enumerate(flips)]
