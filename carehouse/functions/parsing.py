@@ -14,8 +14,8 @@ from carehouse.schemas import MAX_TEXT_LENGTH, MISSING_TOKENS
 # Accepted date layouts, tried in this order: ISO first, then day-first. Each pairs a
 # shape check (exact digit counts and separators) with the parse pattern.
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+    (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$", "dd/MM/yyyy"),
 ]
 
 

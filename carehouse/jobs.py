@@ -30,11 +30,14 @@ from carehouse.operators.validate import (
 from carehouse.plans import reports
 from carehouse.plans.load import (
     FeedBatch,
+    admission_measure_rows,
     append_feed_batch as _append_feed_batch,
     appended_rows,
     build_warehouse as _build_warehouse,
+    fact_rows,
     prepare_load,
     reconcile_loaded_totals as _reconcile,
+    visit_measure_rows,
     write_keyed,
 )
 from carehouse.plans.suite import export_report as _export, read_export, report_suite as _suite
@@ -43,7 +46,7 @@ from carehouse.session import configure, stage, work_dir
 from carehouse.sources.feed import feed_lines
 from carehouse.sources.lookups import scan_age_bands, scan_departments
 from carehouse.sources.stored import read_table, read_warehouse
-from carehouse.schemas import WAREHOUSE_TABLES
+from carehouse.schemas import LARGE_TABLES, PRIMARY_KEYS, WAREHOUSE_TABLES
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -405,32 +408,37 @@ def append_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _append_feed_batch(wh, _batch(spark, folder))
 
 
+def _numbered(spark: SparkSession, folder: str, purpose: str):
+    """A warehouse with the stored dimensions, and a batch numbered after the stored ids."""
+    stored = [_t(spark, folder, n).agg(F.max(PRIMARY_KEYS[n])).first()[0] for n in LARGE_TABLES]
+    wh = warehouse_from_stored(spark, folder, purpose, ["departement", "age"])
+    return wh, prepare_load(wh, _batch(spark, folder), "append", max([i for i in stored if i is not None], default=0))
+
+
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted clean lines numbered after the largest stored id."""
-    wh = warehouse_from_stored(spark, folder, "keys")
-    return prepare_load(wh, _batch(spark, folder), "append").keyed
+    return _numbered(spark, folder, "keys")[1].keyed
 
 
-def _appended(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    wh = warehouse_from_stored(spark, folder, f"load_{table}")
-    result = prepare_load(wh, _batch(spark, folder), "append")
-    write_keyed(wh, result.keyed, "append")
+def _appended(spark: SparkSession, folder: str, table: str, project) -> DataFrame:
+    wh, result = _numbered(spark, folder, f"load_{table}")
+    wh.write(table, project(result.keyed), "append")
     return appended_rows(wh, table, result.start_after)
 
 
 def load_visit_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Rows an append wrote to the visit measure table."""
-    return _appended(spark, folder, "passage")
+    return _appended(spark, folder, "passage", visit_measure_rows)
 
 
 def load_admission_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Rows an append wrote to the admission measure table."""
-    return _appended(spark, folder, "hospitalisation")
+    return _appended(spark, folder, "hospitalisation", admission_measure_rows)
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Rows an append wrote to the fact table."""
-    return _appended(spark, folder, "urgence_covid")
+    return _appended(spark, folder, "urgence_covid", fact_rows)
 
 
 def reconcile_loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,7 +446,7 @@ def reconcile_loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_from_stored(spark, folder, "reconcile", ["departement", "age"])
     result = prepare_load(wh, _batch(spark, folder), "overwrite")
     write_keyed(wh, result.keyed, "overwrite")
-    return _reconcile(wh, result.keyed)
+    return _reconcile(wh, result.lines)
 
 
 def upsert_feed_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.operators.clean import clean_departments, clean_feed
@@ -23,6 +23,7 @@ from carehouse.operators.keys import assign_surrogate_keys
 from carehouse.operators.validate import accepted_lines, delivery_decisions
 from carehouse.plans.warehouse import Warehouse
 from carehouse.session import stage
+from carehouse.sources.feed import feed_lines
 from carehouse.schemas import (
     ADMISSION_MEASURES,
     KEPT_COUNT_COLUMNS,
@@ -75,30 +76,35 @@ class FeedBatch:
 @dataclass
 class LoadResult:
     decisions: DataFrame
+    lines: DataFrame  # accepted clean lines, before numbering
     keyed: DataFrame
     start_after: int
     departments_added: DataFrame
     ages_added: DataFrame
 
 
-def prepare_load(warehouse: Warehouse, batch: FeedBatch, mode: str) -> LoadResult:
+def prepare_load(
+    warehouse: Warehouse, batch: FeedBatch, mode: str, start_after: int | None = None
+) -> LoadResult:
     """Create and seed the warehouse, check the batch and number its accepted lines.
 
     Nothing of the feed is written yet. Department additions and the age seed are
-    written here, since they do not depend on which deliveries pass.
+    written here, since they do not depend on which deliveries pass. ``start_after`` is the
+    largest id taken so far, if it is not the warehouse's own.
     """
     warehouse.create()
     ages_added = warehouse.seed_age()
     departments_added = warehouse.add_departments(clean_departments(batch.departements_src))
     known = warehouse.table("departement").select("num_departement")
-    decisions = delivery_decisions(
-        batch.lines, batch.deliveries, known, warehouse.table("age")
-    )
+    # Deliveries with an incomplete header are out before any line is checked.
+    lines = feed_lines(batch.lines, batch.deliveries)
+    decisions = delivery_decisions(lines, batch.deliveries, known, warehouse.table("age"))
     decisions = stage(decisions, "delivery_decisions")
-    lines = clean_feed(accepted_lines(batch.lines, decisions))
-    start_after = 0 if mode == "overwrite" else warehouse.max_key()
+    lines = clean_feed(accepted_lines(lines, decisions))
+    if start_after is None:
+        start_after = 0 if mode == "overwrite" else warehouse.max_key()
     keyed = assign_surrogate_keys(lines, start_after)
-    return LoadResult(decisions, keyed, start_after, departments_added, ages_added)
+    return LoadResult(decisions, lines, keyed, start_after, departments_added, ages_added)
 
 
 def write_keyed(warehouse: Warehouse, keyed: DataFrame, mode: str) -> None:
@@ -144,13 +150,13 @@ def append_feed_batch(warehouse: Warehouse, batch: FeedBatch) -> DataFrame:
     )
 
 
-def reconcile_loaded_totals(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
-    """Compare each kept count's total in the loaded lines with the written table.
+def reconcile_loaded_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Compare each kept count's total in the accepted clean lines with the written table.
 
     Output: column_name, feed_sum, warehouse_sum, lines, stored_rows; a correct load
     has feed_sum = warehouse_sum and lines = stored_rows on every row.
     """
-    feed = keyed.agg(
+    feed = lines.agg(
         F.count(F.lit(1)).alias("_lines"), *[F.sum(c).cast("bigint").alias(c) for c in KEPT_COUNT_COLUMNS]
     ).first()
     rows = []
@@ -175,8 +181,3 @@ def appended_rows(warehouse: Warehouse, table: str, start_after: int) -> DataFra
     ]
     assert table in LARGE_TABLES
     return warehouse.table(table).where(F.col(key) > F.lit(start_after))
-
-
-def fresh_warehouse(spark: SparkSession, location: str, name: str) -> Warehouse:
-    """A new warehouse database with its tables under ``location``."""
-    return Warehouse(spark, name, location)

@@ -2,8 +2,9 @@
 
 Five managed tables in one database: dimensions ``departement`` and ``age``, measure
 tables ``passage`` and ``hospitalisation``, and the fact table ``urgence_covid``. The
-three large tables are partitioned by visit year, so a year filter prunes whole
-folders. Spark's Parquet tables do not enforce keys, so the constraints of the original
+three large tables are partitioned by visit year, so a filter on the stored year prunes
+whole folders; rows loaded elsewhere may have a year that differs from their date, so
+reports filter on the date. Spark's Parquet tables do not enforce keys, so the constraints of the original
 design are jobs in ``carehouse.operators.quality``.
 
 Writes go measure tables first and the fact table last: an interrupted append leaves
@@ -114,7 +115,14 @@ class Warehouse:
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unknown write mode {mode!r}")
         ordered = rows.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
-        ordered.write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
+        # A session set to dynamic overwrite would keep the years that ``rows`` lacks.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "static")
+        try:
+            ordered.write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
+        finally:
+            self.spark.conf.set(setting, before)
 
     def seed_age(self) -> DataFrame:
         """Insert the seven fixed age rows whose id is not stored yet; returns those added."""

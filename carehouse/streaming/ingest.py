@@ -3,7 +3,9 @@
 Deliveries land as files in a folder, one file per delivery, holding that delivery's
 raw lines (the 18 feed columns as text, ``delivery_id``, ``line_no``). Spark's file
 source reads them in arrival order and never splits a file across micro-batches, so
-each delivery is judged whole.
+each delivery is judged whole. The manifest is read again for every micro-batch; a delivery
+that it doesn't list yet stops the query before anything of the batch is committed, and a
+restart takes the batch up again, so no delivery is lost.
 
 ``ingest_feed_stream`` checks every delivery of a micro-batch with the same rules as a
 batch load and writes, per micro-batch, the clean lines of accepted deliveries, the
@@ -12,14 +14,15 @@ writes to folders named by its batch id with overwrite, so a batch replayed afte
 restart replaces its own output: nothing is lost or written twice. Progress is kept in
 the query's checkpoint folder.
 
-``daily_region_counts_stream`` consumes the accepted lines and keeps running totals
-per (visit date, region) in Spark's checkpointed state store. It has no watermark: a
-line dated months back updates its own day. The full result is small (days x
-regions), so each trigger writes it whole, again into a folder per batch id.
+With ``departments`` given, each micro-batch also writes its sums per visit date and region,
+under the same batch id. ``daily_region_counts`` adds these up: a replayed batch replaces its
+sums, so nothing counts twice, and a line dated months back still reaches its own day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,15 @@ LANDED_FEED_SCHEMA = T.StructType(
 )
 
 
+# Totals kept per visit date and region, and the feed column each one sums.
+REGION_COUNTS = {
+    "pass_corona": "nbre_pass_corona",
+    "pass_tot": "nbre_pass_tot",
+    "hospit_h": "nbre_hospit_corona_h",
+    "hospit_f": "nbre_hospit_corona_f",
+}
+
+
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed feed lines; each file is one whole delivery."""
     reader = spark.readStream.schema(LANDED_FEED_SCHEMA)
@@ -54,99 +66,80 @@ def _batch_path(root: str, kind: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{kind}/batch_id={batch_id}"
 
 
+class MissingManifestError(RuntimeError):
+    """Deliveries arrived whose manifest rows have not."""
+
+
+def _region_sums(lines: DataFrame, departments: DataFrame) -> DataFrame:
+    names = departments.select("num_departement", "nom_region")
+    return (
+        join_lookup(lines.withColumnRenamed("dep", "num_departement"), names, "num_departement")
+        .groupBy("date_de_passage", "nom_region")
+        .agg(*[F.sum(source).cast("bigint").alias(name) for name, source in REGION_COUNTS.items()])
+    )
+
+
 def ingest_feed_stream(
     lines: DataFrame,
-    deliveries: DataFrame,
+    deliveries: Callable[[], DataFrame],
     departement: DataFrame,
     departements_src: DataFrame,
     age: DataFrame,
     output: str,
     checkpoint: str,
+    departments: DataFrame | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion query. Outputs under ``output``: accepted/, decisions/, quarantine/.
 
-    ``deliveries`` is the manifest (delivery_id, file_name, published_at, header_line);
-    its rows for a micro-batch's deliveries decide the header check.
+    ``deliveries`` reads the manifest (delivery_id, file_name, published_at, header_line) as it
+    is now; a micro-batch with deliveries it lacks fails with ``MissingManifestError``.
+    ``departments`` maps num_departement to nom_region; with it, sums go to region_sums/.
     """
     known = known_departments(departement, departements_src)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("delivery_id").distinct()
-        manifest = deliveries.join(ids, "delivery_id", "left_semi")
-        decisions = delivery_decisions(batch, manifest, known, age)
-        decisions.write.mode("overwrite").parquet(_batch_path(output, "decisions", batch_id))
-        decided = batch.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
-        clean_feed(accepted_lines(batch, decided)).write.mode("overwrite").parquet(
-            _batch_path(output, "accepted", batch_id)
-        )
-        rejected = decided.where(~F.col("accepted")).select("delivery_id")
-        quarantined = quarantine_lines(batch.join(rejected, "delivery_id", "left_semi"), known, age)
-        headers = check_feed_header(manifest.join(rejected, "delivery_id", "left_semi"))
-        header_rows = headers.select(
-            "delivery_id",
-            F.lit(None).cast("int").alias("line_no"),
-            F.lit("header").alias("rule"),
-            F.explode("missing_columns").alias("column_name"),
-            F.lit(None).cast("string").alias("raw_value"),
-        )
-        quarantined.unionByName(header_rows).write.mode("overwrite").parquet(
-            _batch_path(output, "quarantine", batch_id)
-        )
+        batch = batch.persist()  # read by every step below
+        try:
+            ids = batch.select("delivery_id").distinct()
+            now = deliveries()
+            absent = [r[0] for r in ids.join(now, "delivery_id", "left_anti").take(5)]
+            if absent:
+                raise MissingManifestError(f"no manifest row yet for deliveries {absent}")
+            manifest = now.join(ids, "delivery_id", "left_semi")
+            decisions = delivery_decisions(batch, manifest, known, age)
+            decisions.write.mode("overwrite").parquet(_batch_path(output, "decisions", batch_id))
+            decided = batch.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
+            accepted = clean_feed(accepted_lines(batch, decided))
+            accepted.write.mode("overwrite").parquet(_batch_path(output, "accepted", batch_id))
+            if departments is not None:
+                sums = _region_sums(accepted, departments)
+                sums.write.mode("overwrite").parquet(_batch_path(output, "region_sums", batch_id))
+            rejected = decided.where(~F.col("accepted")).select("delivery_id")
+            quarantined = quarantine_lines(batch.join(rejected, "delivery_id", "left_semi"), known, age)
+            headers = check_feed_header(manifest.join(rejected, "delivery_id", "left_semi"))
+            header_rows = headers.select(
+                "delivery_id",
+                F.lit(None).cast("int").alias("line_no"),
+                F.lit("header").alias("rule"),
+                F.explode("missing_columns").alias("column_name"),
+                F.lit(None).cast("string").alias("raw_value"),
+            )
+            quarantined.unionByName(header_rows).write.mode("overwrite").parquet(
+                _batch_path(output, "quarantine", batch_id)
+            )
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def accepted_stream(spark: SparkSession, output: str) -> DataFrame:
-    """The clean accepted lines written by ``ingest_feed_stream``, as a stream."""
-    return spark.readStream.schema(
-        T.StructType(CLEAN_FEED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    ).parquet(f"{output.rstrip('/')}/accepted")
-
-
-def daily_region_counts_stream(
-    accepted: DataFrame,
-    departments: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the running-totals query over accepted lines; results under ``output``/counts.
-
-    ``departments`` maps num_departement to nom_region (stored rows plus new codes).
-    """
-    names = departments.select("num_departement", "nom_region")
-    totals = (
-        join_lookup(accepted.withColumnRenamed("dep", "num_departement"), names, "num_departement")
-        .groupBy("date_de_passage", "nom_region")
-        .agg(
-            F.sum("nbre_pass_corona").cast("bigint").alias("pass_corona"),
-            F.sum("nbre_pass_tot").cast("bigint").alias("pass_tot"),
-            F.sum("nbre_hospit_corona_h").cast("bigint").alias("hospit_h"),
-            F.sum("nbre_hospit_corona_f").cast("bigint").alias("hospit_f"),
-        )
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, "counts", batch_id))
-
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The running totals as of the last completed trigger."""
-    root = f"{output.rstrip('/')}/counts"
-    stored = spark.read.parquet(root)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+def daily_region_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Totals per visit date and region over all accepted lines ingested so far."""
+    sums = spark.read.parquet(f"{output.rstrip('/')}/region_sums")
+    return sums.groupBy("date_de_passage", "nom_region").agg(*[F.sum(c).alias(c) for c in REGION_COUNTS])
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
