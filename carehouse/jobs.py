@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.ratios import safe_percentage, safe_ratio
 from carehouse.operators import clean, quality, star
-from carehouse.operators.aggregate import grouped_sums as _grouped_sums
+from carehouse.operators.aggregate import grouped_sums as _grouped_sums, visit_rows
 from carehouse.operators.headers import check_feed_header as _check_feed_header
-from carehouse.operators.revisions import merge_revisions, revision_candidates
+from carehouse.operators.revisions import (
+    merge_observations,
+    merge_revisions,
+    revision_candidates,
+    revision_history,
+)
 from carehouse.operators.validate import (
     accepted_lines,
     delivery_decisions,
@@ -40,7 +45,16 @@ from carehouse.plans.load import (
     visit_measure_rows,
     write_keyed,
 )
-from carehouse.plans.suite import export_report as _export, read_export, report_suite as _suite
+from carehouse.plans.repair import repair_warehouse as _repair
+from carehouse.plans.resume import resume_load
+from carehouse.plans.state import StoredState
+from carehouse.plans.suite import (
+    current_reports,
+    export_report as _export,
+    read_export,
+    report_suite as _suite,
+    write_reports,
+)
 from carehouse.plans.warehouse import Warehouse
 from carehouse.session import configure, stage, work_dir
 from carehouse.sources.feed import feed_lines
@@ -274,6 +288,12 @@ def report_suite_as_written(spark: SparkSession, folder: str) -> DataFrame:
     return _suite(read_warehouse(spark, folder), work_dir(spark, "report_suite_as_written"), as_written=True)
 
 
+def suspected_share_by_week_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspected visits as a share of all visits, per ISO week and region."""
+    visits = visit_rows(_t(spark, folder, "urgence_covid"), _t(spark, folder, "passage"))
+    return reports.suspected_share_by_week_region(visits, _t(spark, folder, "departement"))
+
+
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly regional share written as CSV files and read back."""
     configure(spark)
@@ -449,15 +469,51 @@ def reconcile_loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reconcile(wh, result.lines)
 
 
-def upsert_feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per (dep, day, age code) from accepted deliveries, merged into a state table."""
+def _revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines of accepted deliveries with their publication time."""
     configure(spark)
     batch = _batch(spark, folder)
     known = known_departments(_t(spark, folder, "departement"), batch.departements_src)
     decisions = delivery_decisions(batch.lines, batch.deliveries, known, _t(spark, folder, "age"))
     lines = clean.clean_feed(accepted_lines(batch.lines, stage(decisions, "delivery_decisions")))
-    state = merge_revisions(None, revision_candidates(lines, batch.deliveries))
-    path = work_dir(spark, "current_state")
-    state.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).drop("published_at")
+    return revision_candidates(lines, batch.deliveries)
+
+
+def upsert_feed_revisions(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """One current row per (dep, day, age code) from accepted deliveries, merged into a state table.
+
+    ``state_dir`` holds the table that earlier runs merged into; without it a new one starts.
+    """
+    state = StoredState(spark, state_dir or work_dir(spark, "current_state"))
+    return state.merge(merge_revisions, _revisions(spark, folder)).drop("published_at")
+
+
+def feed_revision_history(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Every revision of each (dep, day, age code) with the time it was valid.
+
+    ``state_dir`` holds what earlier runs merged, as for ``upsert_feed_revisions``.
+    """
+    state = StoredState(spark, state_dir or work_dir(spark, "observations"))
+    return revision_history(state.merge(merge_observations, _revisions(spark, folder)))
+
+
+def current_state_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All six reports over the current revision of each key, each written to its own folder."""
+    state = upsert_feed_revisions(spark, folder)
+    departments = known_departments_named(_t(spark, folder, "departement"), _t(spark, folder, "departements_src"))
+    current = current_reports(state, departments, _t(spark, folder, "age"))
+    return write_reports(current, work_dir(spark, "current_reports"))
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept, dropped as copies and set aside, per table of a repaired copy of the warehouse."""
+    configure(spark)
+    return _repair(read_warehouse(spark, folder), work_dir(spark, "repaired"))
+
 
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish the load that the stored log shows as stopped; what became of each delivery."""
+    wh = warehouse_from_stored(spark, folder, "resume")
+    log = StoredState(spark, work_dir(spark, "load_log"))
+    log.replace(_t(spark, folder, "load_log"))
+    return resume_load(wh, _batch(spark, folder), log)

@@ -50,6 +50,21 @@ def suspected_share_by_month_region(
     )
 
 
+def suspected_share_by_week_region(visits: DataFrame, departement: DataFrame) -> DataFrame:
+    """Suspected visits as a % of all visits per (iso_year, iso_week, nom_region).
+
+    A week starts on Monday and belongs to the year of its Thursday, so the days of a week
+    across New Year share one row.
+    """
+    rows = join_lookup(visits, departement.select("num_departement", "nom_region"), "num_departement")
+    keys = [
+        F.date_part(F.lit("YEAROFWEEK"), "date_de_passage").cast("int").alias("iso_year"),
+        F.weekofyear("date_de_passage").alias("iso_week"),
+        "nom_region",
+    ]
+    return _share(rows, keys, "nombre_passage_corona", "nombre_passage_total", "pourcentage_passage_corona", False)
+
+
 def suspected_share_by_age_band(
     visits: DataFrame, age: DataFrame, year: int = DEFAULT_AGE_BAND_YEAR, as_written: bool = False
 ) -> DataFrame:

@@ -1,7 +1,11 @@
 """Reference SQL for the six reports, in both modes, and for the stacked suite."""
 
+import re
+
 from carehouse.functions.reference_sql import ACCEPTED_CLEAN_LINES, CLEAN_DEPARTMENTS
+from carehouse.operators.revisions_sql import LATEST_REVISIONS_SQL
 from carehouse.operators.star_sql import in_year
+from carehouse.schemas import ADMISSION_MEASURES, VISIT_MEASURES
 
 
 def _pct(sc: str, st: str, as_written: bool) -> str:
@@ -141,3 +145,34 @@ FROM (
   GROUP BY 1, 2, 3
 ) s
 """
+
+WEEKLY_REGIONAL_SHARE_SQL = f"""
+SELECT iso_year, iso_week, nom_region, {_pct('sc', 'st', False)} AS pourcentage_passage_corona
+FROM (
+  SELECT CAST(isoyear(f.date_de_passage) AS INTEGER) AS iso_year, CAST(week(f.date_de_passage) AS INTEGER) AS iso_week,
+         d.nom_region, sum(p.nombre_passage_corona) AS sc, sum(p.nombre_passage_total) AS st
+  {VISIT_JOIN} JOIN departement d ON d.num_departement = f.num_departement
+  GROUP BY 1, 2, 3
+) s"""
+
+# The suite over the current revision of each key, in place of the stored facts and measures.
+_current = re.sub(r"\b(urgence_covid|passage|hospitalisation|departement) ([fphd])\b", r"current_\1 \2", STACKED_REPORTS_SQL)
+_counts = ", ".join(f"{src} AS {dst}" for src, dst in {**VISIT_MEASURES, **ADMISSION_MEASURES}.items())
+CURRENT_STATE_REPORTS_SQL = f"""
+WITH state AS ({LATEST_REVISIONS_SQL}),
+numbered AS (SELECT *, row_number() OVER () AS id FROM state),
+rows AS (
+  SELECT id AS id_passage, id AS id_hospitalisation, date_de_passage, dep AS num_departement,
+         sursaud_cl_age_corona AS id_age, {_counts}
+  FROM numbered
+),
+current_urgence_covid AS (SELECT id_passage, id_hospitalisation, date_de_passage, num_departement, id_age FROM rows),
+current_passage AS (SELECT id_passage, {', '.join(VISIT_MEASURES.values())} FROM rows),
+current_hospitalisation AS (SELECT id_hospitalisation, {', '.join(ADMISSION_MEASURES.values())} FROM rows),
+current_departement AS (
+  SELECT num_departement, nom_departement, nom_region FROM departement
+  UNION ALL
+  SELECT c.* FROM ({CLEAN_DEPARTMENTS}) c WHERE c.num_departement NOT IN (SELECT num_departement FROM departement)
+)
+{_current}
+"""

@@ -104,6 +104,36 @@ class Warehouse:
 
     # -- writing ------------------------------------------------------------------
 
+    def delete(self, name: str, rows: DataFrame) -> None:
+        """Delete the rows of a large table that ``rows`` (id, year) names.
+
+        Only the years that lose rows are written again. Each is replaced whole, so a job
+        that stops here leaves every year with either its old or its new rows.
+        """
+        years = [r[0] for r in rows.select("year").distinct().collect()]
+        if not years:
+            return
+        among = F.col("year").isin([y for y in years if y is not None])
+        if None in years:
+            among = F.coalesce(among, F.lit(True))
+        gone = rows.select(F.col("id").alias(PRIMARY_KEYS[name]))
+        left = stage(self.table(name).where(among).join(gone, PRIMARY_KEYS[name], "left_anti"), f"{name}-kept")
+        self._insert(name, left, "dynamic", overwrite=True)
+        for year in set(years) - {r[0] for r in left.select("year").distinct().collect()}:
+            value = "null" if year is None else int(year)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (year = {value})")
+
+    def _insert(self, name: str, rows: DataFrame, replaces: str, overwrite: bool) -> None:
+        """Insert by column name; overwriting replaces the table ('static') or the years in ``rows``."""
+        ordered = rows.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, replaces)
+        try:
+            ordered.write.insertInto(self.qualified(name), overwrite=overwrite)
+        finally:
+            self.spark.conf.set(setting, before)
+
     def write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
         """Insert rows into a table, by column name; ``mode`` is 'append' or 'overwrite'.
 
@@ -114,15 +144,8 @@ class Warehouse:
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unknown write mode {mode!r}")
-        ordered = rows.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
         # A session set to dynamic overwrite would keep the years that ``rows`` lacks.
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "static")
-        try:
-            ordered.write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
-        finally:
-            self.spark.conf.set(setting, before)
+        self._insert(name, rows, "static", overwrite=(mode == "overwrite"))
 
     def seed_age(self) -> DataFrame:
         """Insert the seven fixed age rows whose id is not stored yet; returns those added."""

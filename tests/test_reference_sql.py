@@ -6,7 +6,7 @@ import pytest
 from helpers import duck_rows, spark_rows
 
 from carehouse import jobs
-from carehouse.operators import clean_sql, quality_sql, revisions_sql, star_sql, validate_sql
+from carehouse.operators import clean_sql, quality_sql, repair_sql, revisions_sql, star_sql, validate_sql
 from carehouse.plans import load_sql, reports_sql
 from carehouse.sources import scans_sql
 
@@ -38,6 +38,10 @@ CASES = [
     (jobs.build_warehouse, load_sql.TABLE_ROWS_AFTER_BUILD_SQL),
     (jobs.append_feed_batch, load_sql.TABLE_ROWS_AFTER_APPEND_SQL),
     (jobs.upsert_feed_revisions, revisions_sql.LATEST_REVISIONS_SQL),
+    (jobs.feed_revision_history, revisions_sql.REVISION_HISTORY_SQL),
+    (jobs.current_state_reports, reports_sql.CURRENT_STATE_REPORTS_SQL),
+    (jobs.repair_warehouse, repair_sql.REPAIRED_ROWS_SQL),
+    (jobs.suspected_share_by_week_region, reports_sql.WEEKLY_REGIONAL_SHARE_SQL),
     (jobs.reconcile_loaded_totals, load_sql.LOADED_TOTALS_SQL),
     (jobs.check_primary_keys, quality_sql.PRIMARY_KEY_VIOLATIONS_SQL),
     (jobs.check_not_null, quality_sql.NOT_NULL_VIOLATIONS_SQL),
