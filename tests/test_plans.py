@@ -1,6 +1,7 @@
 """Plan shape and partition-independence checks."""
 
 import os
+from contextlib import contextmanager
 
 from helpers import spark_rows
 from pyspark.sql import functions as F
@@ -9,6 +10,21 @@ from carehouse import jobs
 from carehouse.operators.keys import assign_surrogate_keys
 
 
+@contextmanager
+def _setting(spark, key, value):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _only_hinted_broadcasts(spark):
+    """Tables this small are broadcast by themselves, unless the size limit is off."""
+    return _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def _formatted(df) -> str:
     """The text ``df.explain("formatted")`` prints."""
     return df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(
@@ -17,9 +33,9 @@ def _formatted(df) -> str:
 
 
 def test_report_broadcasts_dimension_and_has_no_python(spark, data_root):
-    df = jobs.suspected_share_by_month_region(spark, os.path.join(data_root, "sf0.001"))
-    text = _formatted(df)
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    with _only_hinted_broadcasts(spark):
+        text = _formatted(jobs.suspected_share_by_month_region(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in text
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert python_node not in text
 
@@ -37,16 +53,19 @@ def test_projection_prunes_scan_columns(spark, data_root):
 
 
 def test_validation_never_shuffles_raw_lines(spark, data_root):
-    df = jobs.load_validated_batch(spark, os.path.join(data_root, "sf0.001"))
-    text = _formatted(df)
-    # The only exchanges carry partial aggregates or lookups; no sort-merge join on the feed.
-    assert "SortMergeJoin" not in text
+    with _only_hinted_broadcasts(spark):
+        tree = _formatted(jobs.load_validated_batch(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0]
+    # Departments and age codes are sent to the lines; only counts per delivery are dealt out.
+    assert tree.count("BroadcastHashJoin LeftOuter") == 2
+    assert tree.count("SortMergeJoin LeftOuter") == 1
 
 
 def test_keys_do_not_depend_on_partitioning(spark, data_root):
     feed = jobs.clean_feed(spark, os.path.join(data_root, "sf0.001"))
-    a = assign_surrogate_keys(feed.repartition(3), 100)
-    b = assign_surrogate_keys(feed.repartition(11, "dep"), 100)
+    # Small partitions would be put together, and one partition needs no offsets.
+    with _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        a = assign_surrogate_keys(feed.repartition(3), 100)
+        b = assign_surrogate_keys(feed.repartition(11, "dep"), 100)
     assert spark_rows(a) == spark_rows(b)
     ids = [r[0] for r in a.select("id").collect()]
     assert sorted(ids) == list(range(101, 101 + feed.count()))
