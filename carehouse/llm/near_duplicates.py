@@ -12,7 +12,9 @@ time in the number of runs plus the number of coordinates, not their product.
 
 Joining: signatures are cut into bands; documents that share a band are candidates. In
 each bucket of candidates one member is compared with all others, so a bucket of n gives
-n - 1 comparisons, not n squared. A comparison is exact, on the runs themselves. Linked
+n - 1 comparisons, not n squared. Pairs whose lengths or sketches rule the similarity
+out, as of texts that share only a long passage, are left out within the join (a pair at the
+threshold once in about 20,000 cases). A comparison is exact, on the runs themselves. Linked
 documents merge into groups, and in buckets that still hold several groups a few other
 members are compared with all outside their own, until a pass finds nothing new. Exact copies are one text
 throughout. A pair at the threshold shares no band once in about 20,000 cases.
@@ -23,7 +25,6 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,9 @@ RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SIGNATURE, BAND = 125, 5
 #: Members of a bucket that a pass after the first compares with the bucket's other groups.
-CHOSEN = 2
+CHOSEN = 4
+#: Coordinates of the longer signature of which a sketch keeps one bit each; a multiple of 64.
+SKETCH = 1024
 
 _WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -119,6 +122,12 @@ def bands(signature: np.ndarray, rows: int = BAND) -> np.ndarray:
     return out
 
 
+def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One bit of each value of a signature of ``SKETCH`` coordinates, as 64-bit words."""
+    signature = dart_signature(items, weights, SKETCH)
+    return np.packbits(((signature >> np.uint64(32)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted multisets."""
     if not len(a) or not len(b):
@@ -130,20 +139,27 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(shared / (len(a) + len(b) - shared))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _bands_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for series in texts:
-        out = []
-        for text in series:
-            items, counts = np.unique(word_runs(text), return_counts=True)
-            found = bands(dart_signature(items, counts.astype(float))) if len(items) else items
-            out.append(found.view(np.int64))
-        yield pd.Series(out)
+_LONGS = T.ArrayType(T.LongType())
+
+
+@F.pandas_udf(_LONGS)
+def _bands_of(texts: pd.Series) -> pd.Series:
+    out = []
+    for text in texts:
+        items, counts = np.unique(word_runs(text), return_counts=True)
+        found = bands(dart_signature(items, counts.astype(float))) if len(items) else items
+        out.append(found.view(np.int64))
+    return pd.Series(out)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _runs_of(texts: pd.Series) -> pd.Series:
-    return pd.Series([word_runs(t).view(np.int64) for t in texts])
+@F.pandas_udf(T.StructType().add("runs", _LONGS).add("size", T.LongType()).add("sketch", _LONGS))
+def _runs_of(texts: pd.Series) -> pd.DataFrame:
+    out = []
+    for text in texts:
+        runs = word_runs(text)
+        items, counts = np.unique(runs, return_counts=True)
+        out.append((runs.view(np.int64), len(runs), sketch(items, counts.astype(float))))
+    return pd.DataFrame(out, columns=["runs", "size", "sketch"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -159,6 +175,18 @@ def text_key() -> Column:
     return F.when(F.col("text").rlike(r"\S"), F.xxhash64("text"))
 
 
+def _may_reach(least: float) -> Column:
+    """Whether the lengths and sketches of two texts (size, sketch; size_a, sketch_a) allow the similarity.
+
+    The shorter of two similar texts has at least that share of the longer one's runs. Of the
+    sketches' bits half of ``1 - least`` differ at most, give or take four standard deviations.
+    """
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_a")[i])) for i in range(SKETCH // 64))
+    rate = (1 - least) / 2
+    most = SKETCH * rate + 4 * math.sqrt(SKETCH * rate * (1 - rate))
+    return (F.least("size", "size_a") >= least * F.greatest("size", "size_a")) & (differing <= most)
+
+
 def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     """The groups of those pairs (a, b) of text keys whose similarity is at least ``least``."""
     for side in ("b", "a"):
@@ -171,28 +199,30 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     spark = docs.sparkSession
     keyed = docs.select(text_key().alias("key"), "text").where("key is not null")
     with WorkArea(spark, "near-duplicates") as area:
-        banded = keyed.select("key", F.explode(_bands_of("text")).alias("band")).distinct()
-        banded = area.stage(banded, "bands")
+        signatures = keyed.select("key", _bands_of("text").alias("bands")).dropDuplicates(["key"])
+        banded = area.stage(signatures, "signatures").select("key", F.explode("bands").alias("band"))
         shared = banded.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
         shared = area.stage(banded.join(shared, "band"), "shared-bands")
         # Sent to all tasks when counted small, so that texts stay where they are.
         wanted = broadcast_if_small(shared.select("key").distinct())
         runs = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-        runs = area.stage(runs.select("key", _runs_of("text").alias("runs")), "runs")
+        runs = area.stage(runs.select("key", _runs_of("text").alias("of")).select("key", "of.*"), "runs")
 
-        groups = area.stage(runs.select("key", F.col("key").alias("group")), "groups")
+        groups = area.stage(runs.select("key", F.col("key").alias("group"), "size", "sketch"), "groups")
         for turn in itertools.count():
             # Members are ordered by their keys with some bits flipped, and the first is
             # compared. The first pass flips none, so buckets of a group tend to choose alike;
             # later ones flip other bits in each bucket, so a pair meets in many orders.
             flips = [F.xxhash64("band", F.lit(turn), F.lit(i)) for i in range(CHOSEN)] if turn else [F.lit(0)]
-            members = shared.join(groups, "key")
+            members = shared.join(groups.select("key", "group"), "key")
             firsts = [F.min(F.col("key").bitwiseXOR(f)).alias(f"f{i}") for i, f in enumerate(flips)]
             chosen = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), *firsts)
             keys = F.array_distinct(F.array(*[F.col(f"f{i}").bitwiseXOR(f) for i, f in enumerate(flips)]))
-            chosen = chosen.where("low != high").select("band", F.explode(keys).alias("a"))
-            chosen = chosen.join(groups.select(F.col("key").alias("a"), F.col("group").alias("group_a")), "a")
-            other = (members["band"] == chosen["band"]) & (members["group"] != chosen["group_a"])
+            chosen = chosen.where("low != high")
+            members = shared.join(chosen.select("band"), "band", "left_semi").join(groups, "key")
+            chosen = chosen.select(F.col("band").alias("band_a"), F.explode(keys).alias("a"))
+            chosen = chosen.join(groups.select([F.col(c).alias(f"{c}_a") for c in groups.columns]), F.col("a") == F.col("key_a"))
+            other = F.expr("band = band_a and group != group_a") & _may_reach(least)
             pairs = members.join(chosen, other).select(
                 F.least("a", "key").alias("a"),
                 F.greatest("a", "key").alias("b"),
@@ -201,10 +231,10 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
             )
             found = area.stage(_compare(pairs.distinct(), runs, least), "links")
             if found.isEmpty():
-                return stage(groups, "near-duplicates")
+                return stage(groups.select("key", "group"), "near-duplicates")
             merged = connected_components(found)
             groups = groups.join(merged, F.col("group") == F.col("node"), "left")
-            groups = area.stage(groups.select("key", F.coalesce("component", "group").alias("group")), "groups")
+            groups = area.stage(groups.select("key", F.coalesce("component", "group").alias("group"), "size", "sketch"), "groups")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
