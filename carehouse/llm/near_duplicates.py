@@ -40,7 +40,7 @@ RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SIGNATURE, BAND = 125, 5
 #: Members of a bucket that a pass after the first compares with the bucket's other groups.
-CHOSEN = 4
+CHOSEN = 8
 #: Coordinates of the longer signature of which a sketch keeps one bit each; a multiple of 64.
 SKETCH = 1024
 
@@ -175,16 +175,19 @@ def text_key() -> Column:
     return F.when(F.col("text").rlike(r"\S"), F.xxhash64("text"))
 
 
-def _may_reach(least: float) -> Column:
-    """Whether the lengths and sketches of two texts (size, sketch; size_a, sketch_a) allow the similarity.
+def _lengths_allow(least: float) -> Column:
+    """Whether two texts (size, size_a) can be similar: the shorter has that share of the longer's runs."""
+    return F.least("size", "size_a") >= least * F.greatest("size", "size_a")
 
-    The shorter of two similar texts has at least that share of the longer one's runs. Of the
-    sketches' bits half of ``1 - least`` differ at most, give or take four standard deviations.
+
+def _sketches_allow(least: float) -> Column:
+    """Whether two texts (sketch, sketch_a) can be similar.
+
+    Half of ``1 - least`` of the bits differ at most, give or take four standard deviations.
     """
     differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_a")[i])) for i in range(SKETCH // 64))
     rate = (1 - least) / 2
-    most = SKETCH * rate + 4 * math.sqrt(SKETCH * rate * (1 - rate))
-    return (F.least("size", "size_a") >= least * F.greatest("size", "size_a")) & (differing <= most)
+    return differing <= SKETCH * rate + 4 * math.sqrt(SKETCH * rate * (1 - rate))
 
 
 def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
@@ -219,10 +222,14 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
             chosen = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), *firsts)
             keys = F.array_distinct(F.array(*[F.col(f"f{i}").bitwiseXOR(f) for i, f in enumerate(flips)]))
             chosen = chosen.where("low != high")
-            members = shared.join(chosen.select("band"), "band", "left_semi").join(groups, "key")
+            if turn == 1:  # the first pass has settled most buckets
+                shared = area.stage(shared.join(chosen.select("band"), "band", "left_semi"), "shared-bands")
+            members = shared.join(groups, "key")
             chosen = chosen.select(F.col("band").alias("band_a"), F.explode(keys).alias("a"))
             chosen = chosen.join(groups.select([F.col(c).alias(f"{c}_a") for c in groups.columns]), F.col("a") == F.col("key_a"))
-            other = F.expr("band = band_a and group != group_a") & _may_reach(least)
+            other = F.expr("band = band_a and group != group_a") & _lengths_allow(least)
+            if turn:  # most pairs of the first pass are similar, so sketches would save little
+                other &= _sketches_allow(least)
             pairs = members.join(chosen, other).select(
                 F.least("a", "key").alias("a"),
                 F.greatest("a", "key").alias("b"),
