@@ -12,12 +12,12 @@ time in the number of runs plus the number of coordinates, not their product.
 
 Joining: signatures are cut into bands; documents that share a band are candidates. In
 each bucket of candidates one member is compared with all others, so a bucket of n gives
-n - 1 comparisons, not n squared. Pairs whose lengths or sketches rule the similarity
-out, as of texts that share only a long passage, are left out within the join (a pair at the
-threshold once in about 20,000 cases). A comparison is exact, on the runs themselves. Linked
-documents merge into groups, and in buckets that still hold several groups a few other
-members are compared with all outside their own, until a pass finds nothing new. Exact copies are one text
-throughout. A pair at the threshold shares no band once in about 20,000 cases.
+n - 1 comparisons, not n squared. Linked documents merge into groups, and in buckets that
+still hold several groups a few other members are compared with all outside their own,
+until a pass finds nothing new. Within the join, lengths and then sketches rule out pairs
+that can't be similar enough, such as texts that share only a long passage. What remains is
+compared exactly, on the runs themselves. Exact copies are one text throughout. A pair at
+the threshold shares no band, or is ruled out by its sketches, about once in 10,000 cases.
 """
 
 from __future__ import annotations

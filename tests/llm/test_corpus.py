@@ -17,7 +17,7 @@ from carehouse.llm.components import connected_components
 from carehouse.llm.language_id import identify_languages, train_language_model
 from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, source_targets, word_count
-from carehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similarity, word_runs
+from carehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similarity, sketch, word_runs
 from carehouse.llm.packing import pack_documents
 from carehouse.llm.token_counts import TokenCounter, count_tokens, recount_tokens
 from carehouse.llm.token_files import read_sequence, read_token_documents, write_token_files
@@ -44,6 +44,16 @@ def _docs(spark, n=60):
     return spark.createDataFrame(rows, DOCS)
 
 
+def test_sketches_tell_similar_from_unlike_runs():
+    """Half of the dissimilarity of two texts is the share of sketch bits that differ."""
+    rng = np.random.default_rng(5)
+    for shared, apart in ((360, 40), (200, 200), (1, 0)):  # similarities 0.82, 0.33 and 1
+        common, a, b = (rng.integers(1, 2**63, n, dtype=np.uint64) for n in (shared, apart, apart))
+        one, other = (sketch(x, np.ones(len(x))) for x in (np.append(common, a), np.append(common, b)))
+        differing = sum(int(x).bit_count() for x in (one ^ other).view(np.uint64))
+        assert abs(differing / 1024 - apart / (shared + 2 * apart)) < 0.06
+
+
 def test_near_duplicates_equal_brute_force(spark):
     docs = _docs(spark)
     rows = [r for r in docs.collect()]
