@@ -10,19 +10,18 @@ coordinates, and the earliest dart of a coordinate is its signature value. Two d
 agree in a coordinate with a probability equal to their similarity, and a signature costs
 time in the number of runs plus the number of coordinates, not their product.
 
-Joining: signatures are cut into bands; documents that share a band are candidates. In
-each bucket of candidates one member is compared with all others, so a bucket of n gives
-n - 1 comparisons, not n squared. Linked documents merge into groups, and in buckets that
-still hold several groups a few other members are compared with all outside their own,
-until a pass finds nothing new. Within the join, lengths and then sketches rule out pairs
-that can't be similar enough, such as texts that share only a long passage. What remains is
-compared exactly, on the runs themselves. Exact copies are one text throughout. A pair at
-the threshold shares no band, or is ruled out by its sketches, about once in 10,000 cases.
+Joining: signatures are cut into bands; documents that share a band are candidates. Most
+buckets of candidates hold copies of one text, so first one member is compared with all
+others: a bucket of n gives n - 1 comparisons, not n squared. Linked documents merge into
+groups. All texts of buckets that still hold several groups are then joined by their rarest
+runs, of which any two similar texts have one in common. Lengths, places and parities rule
+out pairs within the join, such as texts that share only a long passage, and never a similar
+one. What remains is compared exactly, on the runs themselves. Exact copies are one text
+throughout. A pair at the threshold shares no band about once in 20,000 cases.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 
@@ -39,10 +38,10 @@ from carehouse.session import WorkArea, stage
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 SIGNATURE, BAND = 125, 5
-#: Members of a bucket that a pass after the first compares with the bucket's other groups.
-CHOSEN = 8
-#: Coordinates of the longer signature of which a sketch keeps one bit each; a multiple of 64.
-SKETCH = 1024
+#: Bits of a run by which its frequency is counted.
+COUNTED_BITS = 18
+#: Parities kept of a text's runs; a multiple of 64.
+PARITIES = 1024
 
 _WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -122,12 +121,6 @@ def bands(signature: np.ndarray, rows: int = BAND) -> np.ndarray:
     return out
 
 
-def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One bit of each value of a signature of ``SKETCH`` coordinates, as 64-bit words."""
-    signature = dart_signature(items, weights, SKETCH)
-    return np.packbits(((signature >> np.uint64(32)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
-
-
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted multisets."""
     if not len(a) or not len(b):
@@ -152,14 +145,9 @@ def _bands_of(texts: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@F.pandas_udf(T.StructType().add("runs", _LONGS).add("size", T.LongType()).add("sketch", _LONGS))
-def _runs_of(texts: pd.Series) -> pd.DataFrame:
-    out = []
-    for text in texts:
-        runs = word_runs(text)
-        items, counts = np.unique(runs, return_counts=True)
-        out.append((runs.view(np.int64), len(runs), sketch(items, counts.astype(float))))
-    return pd.DataFrame(out, columns=["runs", "size", "sketch"])
+@F.pandas_udf(_LONGS)
+def _runs_of(texts: pd.Series) -> pd.Series:
+    return pd.Series([word_runs(text).view(np.int64) for text in texts])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -180,14 +168,13 @@ def _lengths_allow(least: float) -> Column:
     return F.least("size", "size_a") >= least * F.greatest("size", "size_a")
 
 
-def _sketches_allow(least: float) -> Column:
-    """Whether two texts (sketch, sketch_a) can be similar.
+def _parities_allow(least: float) -> Column:
+    """Whether two texts (size, parities, size_a, parities_a) can be similar.
 
-    Half of ``1 - least`` of the bits differ at most, give or take four standard deviations.
+    Each run that only one of them has changes one parity, so no more differ than such runs.
     """
-    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_a")[i])) for i in range(SKETCH // 64))
-    rate = (1 - least) / 2
-    return differing <= SKETCH * rate + 4 * math.sqrt(SKETCH * rate * (1 - rate))
+    differing = sum(F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("parities_a")[i])) for i in range(PARITIES // 64))
+    return differing <= (1 - least) / (1 + least) * (F.col("size") + F.col("size_a")) + 1e-6
 
 
 def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
@@ -197,6 +184,67 @@ def _compare(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     return pairs.where(_similarity_of("runs_a", "runs_b") >= least).select("group_a", "group_b").distinct()
 
 
+def numbered_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's runs, and an item for each: the nth occurrence of a run is an item of its own."""
+    found, times = np.unique(runs.view(np.uint64), return_counts=True)
+    nth = np.arange(len(runs)) - np.repeat(np.cumsum(times) - times, times)
+    found = np.repeat(found, times)
+    return found, _mixed(found + nth.astype(np.uint64) * _BASE)
+
+
+def rarest_runs(runs: np.ndarray, items: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """The rarest items, rarest first: so many that two similar texts have one in common.
+
+    ``counts`` says how common runs are, by their first bits. Any counts give right results if
+    all texts use the same.
+    """
+    common = counts[(runs >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)]
+    return items[np.lexsort((items, common))[: len(runs) - math.ceil(least * len(runs) - 1e-6) + 1]]
+
+
+def parities(items: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` shares of all items whether a text has an odd number of them."""
+    odd = np.bincount((items % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _pairs_by_rarest_runs(area: WorkArea, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts (key, group, runs) of different groups that can be similar."""
+    place = F.shiftrightunsigned("run", 64 - COUNTED_BITS).alias("place")
+    found = texts.select(F.explode("runs").alias("run")).groupBy(place).count().toPandas()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["place"]] = found["count"]
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf(T.StructType().add("items", _LONGS).add("parities", _LONGS))
+    def summary(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            runs, items = numbered_runs(text)
+            out.append((rarest_runs(runs, items, shared.value, least).view(np.int64), parities(items)))
+        return pd.DataFrame(out, columns=["items", "parities"])
+
+    texts = texts.select("key", "group", F.size("runs").alias("size"), summary("runs").alias("of"))
+    texts = area.stage(texts.select("key", "group", "size", "of.*"), "rarest-runs")
+    items = texts.select("key", "group", F.posexplode("items").alias("at", "item"))
+    met = items.groupBy("item").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    items = items.join(met.select("item"), "item", "left_semi").drop("group")
+    items = area.stage(items.join(texts.drop("items"), "key"), "common-runs")
+    others = items.select([F.col(c).alias(f"{c}_a") for c in items.columns])
+    # Common items are at most the first of them and all that follow it in either text.
+    most = F.least(F.col("size") - F.col("at"), F.col("size_a") - F.col("at_a"))
+    enough = most >= least / (1 + least) * (F.col("size") + F.col("size_a")) - 1e-6
+    similar = F.expr("item = item_a and key_a < key and group != group_a") & _lengths_allow(least) & enough & _parities_allow(least)
+    pairs = items.join(others, similar)
+    return pairs.select(F.col("key_a").alias("a"), F.col("key").alias("b"), "group_a", F.col("group").alias("group_b")).distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (key, group, ...) with linked ones merged."""
+    merged = groups.join(connected_components(links), F.col("group") == F.col("node"), "left")
+    return merged.select([F.coalesce("component", "group").alias(c) if c == "group" else F.col(c) for c in groups.columns])
+
+
 def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """The group of each text that shares a band with another one. Output: key, group."""
     spark = docs.sparkSession
@@ -209,39 +257,24 @@ def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
         # Sent to all tasks when counted small, so that texts stay where they are.
         wanted = broadcast_if_small(shared.select("key").distinct())
         runs = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-        runs = area.stage(runs.select("key", _runs_of("text").alias("of")).select("key", "of.*"), "runs")
-
-        groups = area.stage(runs.select("key", F.col("key").alias("group"), "size", "sketch"), "groups")
-        for turn in itertools.count():
-            # Members are ordered by their keys with some bits flipped, and the first is
-            # compared. The first pass flips none, so buckets of a group tend to choose alike;
-            # later ones flip other bits in each bucket, so a pair meets in many orders.
-            flips = [F.xxhash64("band", F.lit(turn), F.lit(i)) for i in range(CHOSEN)] if turn else [F.lit(0)]
-            members = shared.join(groups.select("key", "group"), "key")
-            firsts = [F.min(F.col("key").bitwiseXOR(f)).alias(f"f{i}") for i, f in enumerate(flips)]
-            chosen = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), *firsts)
-            keys = F.array_distinct(F.array(*[F.col(f"f{i}").bitwiseXOR(f) for i, f in enumerate(flips)]))
-            chosen = chosen.where("low != high")
-            if turn == 1:  # the first pass has settled most buckets
-                shared = area.stage(shared.join(chosen.select("band"), "band", "left_semi"), "shared-bands")
-            members = shared.join(groups, "key")
-            chosen = chosen.select(F.col("band").alias("band_a"), F.explode(keys).alias("a"))
-            chosen = chosen.join(groups.select([F.col(c).alias(f"{c}_a") for c in groups.columns]), F.col("a") == F.col("key_a"))
-            other = F.expr("band = band_a and group != group_a") & _lengths_allow(least)
-            if turn:  # most pairs of the first pass are similar, so sketches would save little
-                other &= _sketches_allow(least)
-            pairs = members.join(chosen, other).select(
-                F.least("a", "key").alias("a"),
-                F.greatest("a", "key").alias("b"),
-                F.least("group_a", "group").alias("group_a"),
-                F.greatest("group_a", "group").alias("group_b"),
-            )
-            found = area.stage(_compare(pairs.distinct(), runs, least), "links")
-            if found.isEmpty():
-                return stage(groups.select("key", "group"), "near-duplicates")
-            merged = connected_components(found)
-            groups = groups.join(merged, F.col("group") == F.col("node"), "left")
-            groups = area.stage(groups.select("key", F.coalesce("component", "group").alias("group"), "size", "sketch"), "groups")
+        runs = area.stage(runs.select("key", _runs_of("text").alias("runs")), "runs")
+
+        # In most buckets all members are copies of one text: comparing one with the rest settles them.
+        groups = area.stage(runs.select("key", F.col("key").alias("group"), F.size("runs").alias("size")), "groups")
+        members = shared.join(groups, "key")
+        firsts = members.groupBy("band").agg(F.min("key").alias("a"), F.min_by("size", "key").alias("size_a"))
+        pairs = members.join(firsts, "band").where(F.col("key") != F.col("a")).where(_lengths_allow(least))
+        pairs = pairs.select("a", F.col("key").alias("b"), F.col("a").alias("group_a"), F.col("key").alias("group_b"))
+        groups = area.stage(_merged(groups, area.stage(_compare(pairs.distinct(), runs, least), "links")), "groups")
+
+        # Buckets that still hold several groups: all their texts are compared by their rarest runs.
+        members = shared.join(groups.select("key", "group"), "key")
+        mixed = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        mixed = members.join(mixed.select("band"), "band", "left_semi").select("key", "group").distinct()
+        mixed = area.stage(runs.join(mixed, "key"), "mixed")
+        pairs = area.stage(_pairs_by_rarest_runs(area, mixed, least), "pairs")
+        links = area.stage(_compare(pairs, runs, least), "links")
+        return stage(_merged(groups, links).select("key", "group"), "near-duplicates")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:

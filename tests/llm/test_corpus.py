@@ -17,7 +17,16 @@ from carehouse.llm.components import connected_components
 from carehouse.llm.language_id import identify_languages, train_language_model
 from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, source_targets, word_count
-from carehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similarity, sketch, word_runs
+from carehouse.llm.near_duplicates import (
+    bands,
+    dart_signature,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    numbered_runs,
+    parities,
+    similarity,
+    word_runs,
+)
 from carehouse.llm.packing import pack_documents
 from carehouse.llm.token_counts import TokenCounter, count_tokens, recount_tokens
 from carehouse.llm.token_files import read_sequence, read_token_documents, write_token_files
@@ -44,14 +53,38 @@ def _docs(spark, n=60):
     return spark.createDataFrame(rows, DOCS)
 
 
-def test_sketches_tell_similar_from_unlike_runs():
-    """Half of the dissimilarity of two texts is the share of sketch bits that differ."""
+def test_parities_differ_no_more_than_runs():
+    """As many parities differ as runs that one text lacks, or fewer, so no similar text is ruled out."""
     rng = np.random.default_rng(5)
-    for shared, apart in ((360, 40), (200, 200), (1, 0)):  # similarities 0.82, 0.33 and 1
+    for shared, apart in ((360, 40), (200, 200), (1, 0)):
         common, a, b = (rng.integers(1, 2**63, n, dtype=np.uint64) for n in (shared, apart, apart))
-        one, other = (sketch(x, np.ones(len(x))) for x in (np.append(common, a), np.append(common, b)))
+        one, other = (parities(numbered_runs(np.concatenate([common, common[:1], x]))[1]) for x in (a, b))
         differing = sum(int(x).bit_count() for x in (one ^ other).view(np.uint64))
-        assert abs(differing / 1024 - apart / (shared + 2 * apart)) < 0.06
+        assert 1.2 * apart <= differing <= 2 * apart
+
+
+def test_one_pair_of_near_copies_in_large_mixed_buckets(spark):
+    """The pair shares bands only with many texts that have the same long passage, and is still found."""
+    rng = np.random.default_rng(11)
+
+    def words(n):
+        return [f"w{x}" for x in rng.integers(0, 10**9, n)]
+
+    def bands_of(text):
+        items, counts = np.unique(word_runs(text), return_counts=True)
+        return set(bands(dart_signature(items, counts.astype(float))).tolist())
+
+    passage = words(350)
+    others = [" ".join(passage + words(50)) for _ in range(300)]
+    common = set().union(*map(bands_of, others))
+    while True:
+        own = words(50)
+        pair = [" ".join(passage + own[:20] + words(30)) for _ in range(2)]
+        shared = bands_of(pair[0]) & bands_of(pair[1])
+        if shared and shared <= common:
+            break
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(pair + others)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {0: 0, 1: 0} | {i: i for i in range(2, 302)}
 
 
 def test_near_duplicates_equal_brute_force(spark):
