@@ -80,6 +80,8 @@ class TokenCounter:
         stretches: list[list] = []  # first leaf, last leaf, edits
         for start, end, new in edits:
             a = max(0, min(last, int(np.searchsorted(ends, start, "right"))) - 1)
+            while a and not chars[a]:  # emptied by an earlier edit
+                a -= 1
             b = min(last, int(np.searchsorted(ends, end, "right")) + 1)
             if stretches and a <= stretches[-1][1] + 1:
                 stretches[-1][1] = max(b, stretches[-1][1])

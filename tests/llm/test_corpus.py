@@ -188,6 +188,18 @@ def test_counts_after_edits_equal_counting_again(spark):
         assert r["new_n_tokens"] == len(counter._encoding.encode_ordinary(cut))
 
 
+def test_second_edit_beside_emptied_leaves():
+    """A suffix joins the word before it, though an earlier edit emptied the leaves between."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        counter = TokenCounter(f.read())
+    text = " ".join(["walk"] * 150)
+    text, chars, sums, _ = counter.edit(text, *counter.tree(text), [(500, 504, "talk")])
+    assert chars.tolist().count(0) == 2
+    text, _, sums, encoded = counter.edit(text, chars, sums, [(len(text), len(text), "ing")])
+    assert text.endswith("walking") and encoded == len(text)
+    assert sums[1] == len(counter._encoding.encode_ordinary(text))
+
+
 def test_license_notices_with_changed_words(spark):
     texts = ["x y. Released under the MIT License. z", "Licensed under the old Apache License, version 2.0", "the license of a car", None, ""]
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
