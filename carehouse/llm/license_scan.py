@@ -5,10 +5,15 @@ Notices and documents are fingerprinted alike: of every ``WINDOW`` neighbouring
 words shares a fingerprint. An inverted index over the notices' fingerprints picks candidates
 in each document; an alignment within a band around the place of the common fingerprint then
 finds which words match despite inserted, missing or changed ones.
+
+Short notices are found by single words instead: by so many of their own that one is left
+however many others are missing. Words that a notice shares with its identifier (``MIT``, a
+version) tell one license from another, so all of them must be there.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame
 
 RUN, WINDOW = 3, 3
 BAND = 8  # words that may be inserted or missing in all
+SHORT = 32  # words up to which a notice is found by single words
 
 #: Short notices by which texts commonly state their license, by SPDX identifier.
 NOTICES = {
@@ -31,15 +37,19 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+_FREQUENT = set("a an and are at by for in is of or that the this to under with".split())
 _WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Kept hashes of the word runs and their places."""
+def _codes(words: list[str]) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
-    codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _fingerprints(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kept hashes of the word runs and their places."""
     n = len(codes) - RUN + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -77,34 +87,58 @@ def align(notice: list[str], words: list[str], offset: int) -> tuple[int, int, i
 
 
 class NoticeIndex:
-    """An inverted index of the notices' fingerprints."""
+    """An inverted index of the notices' fingerprints, and of single words of short ones."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], least: float):
+        self.least = least
         self.words = {name: _WORD.findall(text.lower()) for name, text in notices.items()}
+        self.naming = {name: set(_WORD.findall(name.lower())) & set(words) for name, words in self.words.items()}
         self._places: dict[int, list[tuple[str, int]]] = {}
         for name, words in self.words.items():
-            for code, place in zip(*(x.tolist() for x in _fingerprints(words))):
-                self._places.setdefault(code, []).append((name, place))
-        self._codes = np.array(sorted(self._places), np.uint64)
-
-    def find(self, text: str, least: float) -> list[tuple[str, float, int, int]]:
+            codes = _codes(words)
+            if len(words) <= SHORT:
+                places = self._telling(name)
+                codes = codes[places]
+            else:
+                codes, places = (x.tolist() for x in _fingerprints(codes))
+            for code, place in zip(codes, places):
+                self._places.setdefault(int(code), []).append((name, place))
+        self._known = np.array(sorted(self._places), np.uint64)
+
+    def _telling(self, name: str) -> list[int]:
+        """Places of a notice's words of which each text that holds the notice has one."""
+        words, naming = self.words[name], self.naming[name]
+        if naming:
+            word = max(sorted(naming), key=lambda w: (w not in _FREQUENT, len(w)))
+            return [i for i, w in enumerate(words) if w == word]
+        missing = math.floor((1 - self.least) * len(words) + 1e-9)
+        return sorted(range(len(words)), key=lambda i: (words[i] in _FREQUENT, -len(words[i])))[: missing + 1]
+
+    def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """Notices in a text: name, share of its words found, first and end character."""
         lower = text.lower()
         words = _WORD.findall(lower)
-        codes, places = _fingerprints(words)
-        if not len(codes) or not len(self._codes):
+        if not words or not len(self._known):
             return []
-        at = np.minimum(np.searchsorted(self._codes, codes), len(self._codes) - 1)
+        single = _codes(words)
+        runs, starts = _fingerprints(single)
+        codes, places = np.concatenate([single, runs]), np.concatenate([np.arange(len(single)), starts])
+        at = np.minimum(np.searchsorted(self._known, codes), len(self._known) - 1)
         found, spans = {}, None
-        for k in np.flatnonzero(self._codes[at] == codes):
+        for k in np.flatnonzero(self._known[at] == codes):
             for name, place in self._places[int(codes[k])]:
                 offset = int(places[k]) - place
                 done = found.setdefault(name, [])
                 if any(first <= places[k] <= last for _, first, last in done):
                     continue
                 notice = self.words[name]
+                near = set(words[max(0, offset - BAND) : offset + len(notice) + BAND])
+                if sum(w in near for w in notice) < self.least * len(notice) - 1e-9:
+                    continue
                 matches, first, last = align(notice, words, offset)
-                if matches >= least * len(notice):
+                if matches < self.least * len(notice) - 1e-9 or not self.naming[name].issubset(words[first : last + 1]):
+                    continue
+                if not any(first <= end and start <= last for _, start, end in done):
                     done.append((matches / len(notice), first, last))
         out = []
         for name, hits in found.items():
@@ -122,18 +156,18 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     at least ``least``), start and end (characters of the text, from 0, end excluded). A notice
     that occurs several times gives several rows. Null and empty texts give none; repeated rows
     give theirs each; further columns are ignored. ``notices`` (name to text) is sent to all
-    tasks. A notice needs at least 5 words to be found whatever was changed around it.
+    tasks. Words that a notice shares with its name must all be there.
     """
     notices = NOTICES if notices is None else notices
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = NoticeIndex(notices)
+        index = NoticeIndex(notices, least)
         for frame in frames:
             rows = [
                 (doc_id, *hit)
                 for doc_id, text in zip(frame["doc_id"], frame["text"])
                 if text
-                for hit in index.find(text, least)
+                for hit in index.find(text)
             ]
             out = pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "start", "end"])
             yield out.astype({"doc_id": "Int64", "coverage": float, "start": np.int64, "end": np.int64})

@@ -207,6 +207,17 @@ def test_license_notices_with_changed_words(spark):
     assert texts[0][found[0]["start"] : found[0]["end"]] == "Released under the MIT License"
 
 
+def test_short_notices_with_missing_words_and_of_other_licenses(spark):
+    texts = [
+        "Released under MIT License",
+        "x released y under z the MIT a license. See MIT",
+        "Released under the BSD License.",
+        "This work is licensed under the GNU General Public License, version 2.",
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert [(r["doc_id"], r["license"], r["coverage"]) for r in found] == [(0, "MIT", 0.8), (1, "MIT", 1.0)]
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 8))
