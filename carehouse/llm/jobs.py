@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carehouse.llm.centroids import cluster_totals, cluster_vectors
+from carehouse.llm.fill_in_middle import fill_in_middle, restored_text
 from carehouse.llm.language_id import identify_languages, train_language_model
 from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, word_count
 from carehouse.llm.near_duplicates import near_duplicate_groups
 from carehouse.llm.packing import pack_documents
+from carehouse.llm.quality_votes import score_quality, train_quality_model
 from carehouse.llm.token_files import read_token_documents, write_token_files
 from carehouse.llm.vector_links import vector_links
 from carehouse.llm.vector_search import nearest_vectors
@@ -51,9 +54,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(docs.select("doc_id", "source", word_count("text").alias("size"), cluster))
 
 
-def held_out() -> Column:
-    """Documents kept away from the fit: a third of them, by checksum of the id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+def held_out(parts: int = 3, part: int = 1) -> Column:
+    """Documents kept away from the fit: one in ``parts``, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,37 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents, with its coverage and place."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text it restores."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        "row.doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of those not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept_away = held_out(5, 0)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~kept_away))
+    scored = score_quality(docs, model).select("row.doc_id", "score")
+    return scored.select("doc_id", kept_away.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster and distance, and its cluster's inertia and centroid digest."""
+    clustered, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    totals = cluster_totals(clustered, centroids)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    totals = totals.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return clustered.select("row.vec_id", "cluster", "distance").join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
