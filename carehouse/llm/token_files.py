@@ -16,7 +16,8 @@ A task writes under names of its own and the manifest is committed by Spark, so
 a failed or repeated task attempt are never listed.
 
 Defined results: a null text counts as empty (only the end token); rows with a null id
-come first; rows that share an id follow each other by text; an empty table gives an
+come first; rows that share an id follow each other by a hash of
+the text; an empty table gives an
 empty manifest; further columns are ignored.
 """
 
@@ -26,6 +27,7 @@ import itertools
 import re
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -46,8 +48,37 @@ MANIFEST_SCHEMA = (
 # Characters up to U+00FF are composed already, so lower-casing them first changes nothing
 # that the tokenizer would do.
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
-_CLOSING = b".,!?;:"
-_PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+# A line with one word: letters alone, letters with closing marks, or anything else.
+_LETTERS = "a-z\xdf-\xf6\xf8-\xff"
+_WORD = re.compile(f"^(?:([{_LETTERS}]+)|([{_LETTERS}]*[a-z])([.,!?;:]+)|(.+))$", re.MULTILINE)
+
+
+class WordTable:
+    """The ids of numbered words, in one array."""
+
+    def __init__(self, dtype: np.dtype):
+        # Looking up a word that isn't there gives it the next number.
+        self.numbers: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
+        self.ids = np.empty(0, dtype)
+        self.ends = np.zeros(1, np.int64)
+
+    def add(self, encoded: list[bytes]) -> None:
+        """Add the ids of the words numbered last."""
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.ids.itemsize
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), self.ids.dtype)])
+
+    def get(self, word: bytes) -> bytes | None:
+        if word not in self.numbers:
+            return None
+        i = self.numbers[word]
+        return self.ids[self.ends[i] : self.ends[i + 1]].tobytes()
+
+    def encode(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words in a row, and where each word's begin and end."""
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(edges[-1]) + np.repeat(self.ends[numbers] - edges[:-1], sizes)], edges
 
 
 class CorpusEncoder:
@@ -75,19 +106,20 @@ class CorpusEncoder:
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self._ends_word[ends] = True
         self._remember = remember
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._table = self._older = WordTable(self.dtype)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
-        split = [self._words(t or "") for t in texts]
-        if len(self._known) > self._remember:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        new = set(itertools.filterfalse(known.__contains__, itertools.chain.from_iterable(split)))
-        known.update((word, older[word]) for word in new.intersection(older))
-        self._learn(new.difference(older))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(self._table.numbers) > self._remember:
+            self._older, self._table = self._table, WordTable(self.dtype)
+        table, split = self._table, [self._words(t or "") for t in texts]
+        firsts = np.cumsum([0, *map(len, split)])
+        known = len(table.numbers)
+        numbers = np.fromiter(map(table.numbers.__getitem__, itertools.chain.from_iterable(split)), np.int64, firsts[-1])
+        new = list(itertools.islice(reversed(table.numbers), len(table.numbers) - known))[::-1]
+        table.add(self._ids_of(new))
+        ids, edges = table.encode(numbers)
+        return [ids[a:b].tobytes() for a, b in itertools.pairwise(edges[firsts].tolist())]
 
     @staticmethod
     def _words(text: str) -> list[bytes]:
@@ -95,34 +127,32 @@ class CorpusEncoder:
         simple = _BEYOND_LATIN.search(text) is None
         return (text.lower() if simple else text).encode("utf-8", "replace").split()
 
-    def _learn(self, words: set[bytes]) -> None:
-        known, parts, wanted = self._known, {}, set()
-        for word in words:
-            body = word.rstrip(_CLOSING)
-            if len(body) < len(word) and body and 97 <= body[-1] <= 122:
-                parts[word] = (body, word[len(body):])
-                wanted.update(x for x in parts[word] if x not in known)
-            else:
-                wanted.add(word)
-        plain = [w for w in wanted if _PLAIN.fullmatch(w.decode())]
-        other = list(wanted.difference(plain))
-        if plain:
-            joined = self._plain.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)
-            ids = np.array(joined[0].ids, dtype=self.dtype)
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(plain):
-                width, data, start = self.dtype.itemsize, ids.tobytes(), 0
-                for word, end in zip(plain, (ends * width).tolist()):
-                    known[word] = data[start:end]
-                    start = end
-            else:  # a vocabulary without word ends
-                other += plain
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        for word, found in zip(other, encoded):
-            known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        for word, (body, tail) in parts.items():
-            known[word] = known[body] + known[tail]
-
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words that the table lacks: from the one before it, or else encoded."""
+        if self._older is self._table:
+            return self._encode_words(words)
+        found = [self._older.get(w) for w in words]
+        rest = iter(self._encode_words([w for w, ids in zip(words, found) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        parts = _WORD.findall(b"\n".join(words).decode())
+        plain = [alone or body for alone, body, _, other in parts if not other]
+        marks = list({mark for _, _, mark, _ in parts if mark})
+        joined = self._plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids if plain else []
+        ids = np.array(joined, dtype=self.dtype)
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * self.dtype.itemsize
+        if len(ends) != len(plain):  # a vocabulary without word ends
+            return self._encode_any([w.decode() for w in words])
+        data = ids.tobytes()
+        bodies = iter([data[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])])
+        others = iter(self._encode_any([other for _, _, _, other in parts if other]))
+        closing = {"": b"", **dict(zip(marks, self._encode_any(marks)))}
+        return [next(others) if other else next(bodies) + closing[mark] for _, _, mark, other in parts]
+
+    def _encode_any(self, words: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in encoded]
 
 
 _ENCODERS: dict[int, CorpusEncoder] = {}
@@ -206,6 +236,8 @@ def write_token_files(
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
+    if folder.startswith("file:"):  # Spark writes file:/folder as well as file:///folder
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
     folder = folder if "://" in folder else f"file://{folder}"
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,12 +255,10 @@ def write_token_files(
             row += (writer.documents, writer.tokens, writer.sequences)
             yield pd.DataFrame([row], columns=[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
 
-    order = ["doc_id", "text"]
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    # Rows that share an id may spread over several ranges; the text decides between them.
-    ranges = ["doc_id", F.xxhash64("text")]
-    rows = rows.repartitionByRange(partitions, *ranges) if partitions else rows.repartitionByRange(*ranges)
+    # Rows that share an id may spread over several ranges; the text's hash decides between them.
     order = ["doc_id", F.xxhash64("text")]
+    rows = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
     return stage(rows.sortWithinPartitions(*order).mapInPandas(write, MANIFEST_SCHEMA), "token-files")
 
 
