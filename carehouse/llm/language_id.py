@@ -13,7 +13,6 @@ Every text is scored whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from pyspark.sql import types as T
 BITS = 18  # n-grams are told apart by so many bits of a hash
 UNDETERMINED = "und"
 _PART = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = [np.array(f, np.uint32) for f in ([0x9E3779B1], [0x85EBCA6B, 0xC2B2AE35], [0x27D4EB2F, 0x165667B1, 0xD3A2646D])]
 
 
@@ -132,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for texts in batches:
             found = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-            some = [i for i, t in enumerate(texts) if t is not None and model.languages and _LETTER.search(t)]
+            some = [i for i, t in enumerate(texts) if t is not None and model.languages and any(map(str.isalpha, t))]
             for at in range(0, len(some), 64):
                 rows = some[at : at + 64]
                 scores = model.scores([texts.iloc[i] for i in rows])
@@ -141,9 +139,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found.iloc[rows, 1] = np.clip(scores.max(axis=1), 0, 1).astype(float)
             yield found
 
-    return (
-        docs.drop("lang_pred", "score")
-        .withColumn("_found", predict("text"))
-        .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
-        .drop("_found")
-    )
+    found = docs.select(F.struct(docs.drop("lang_pred", "score")["*"]).alias("doc"), predict("text").alias("found"))
+    return found.select("doc.*", F.col("found.lang").alias("lang_pred"), "found.score")

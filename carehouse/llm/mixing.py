@@ -108,17 +108,27 @@ def _augmenting_path(room, left, flow, feeds) -> list | None:
 
 
 def _fitting(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of the documents at the cut of one set, in drawn order, those that fit its rest."""
-    gap, taken, passed = int(rows["gap"].iloc[0]), [], None
+    """Of the documents at the cut of one set, those whose sizes add up to nearest its rest.
+
+    Bit n of a whole number says that some documents hold n words together. Sums are told
+    apart to a 2^18th of the rest; of equal choices the documents drawn first are taken.
+    """
     rows = rows.sort_values("draw")
-    for draw, size in zip(rows["draw"], rows["size"]):
-        if 0 < size <= gap:
-            gap -= size
-            taken.append(draw)
-        elif size > gap and (passed is None or size < passed[1]):
-            passed = (draw, size)
-    if passed and passed[1] - gap < gap:
-        taken.append(passed[0])
+    unit = max(1, int(rows["gap"].iloc[0]) >> 18)
+    gap, sizes = int(rows["gap"].iloc[0]) // unit, [int(s) // unit for s in rows["size"]]
+    within = (1 << (2 * gap + 1)) - 1  # larger sums are further off than none
+    reached = [1]
+    for size in sizes:
+        reached.append(reached[-1] | ((reached[-1] << size) & within if size <= 2 * gap else 0))
+    below = (reached[-1] & ((1 << (gap + 1)) - 1)).bit_length() - 1
+    more = reached[-1] >> (gap + 1)
+    above = gap + (more & -more).bit_length()
+    total = above if more and above - gap < gap - below else below
+    taken = []
+    for i in reversed(range(len(sizes))):
+        if not reached[i] >> total & 1:
+            taken.append(rows["draw"].iloc[i])
+            total -= sizes[i]
     return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "draw": taken, "extra": 1})
 
 
@@ -185,17 +195,17 @@ def mixture(
         choice = drawn.join(F.broadcast(near), "pattern").where(range_.between(F.col("cut"), F.col("last")) & (F.col("gap") > 0))
         choice = choice.groupBy("pattern", "draw").agg(F.sum("size").alias("size"), F.first("gap").alias("gap"))
         extra = choice.groupBy("pattern").applyInPandas(_fitting, "pattern string, draw bigint, extra int")
-        extra = stage(extra.select(F.col("pattern").alias("_pattern"), F.col("draw").alias("_draw"), F.col("extra").alias("_extra")), "mixing-extra")
+        extra = stage(extra, "mixing-extra")
         # A set whose rest reaches to the end of its documents has no cut: all are below it.
         table = [
             (r["pattern"], r["whole"], r["cut"], sizes[members[r["pattern"]][0]], float(targets[members[r["pattern"]][0]]))
             for r in plan.join(cuts, "pattern", "left").collect()
         ]
-    names = "_pattern string, _whole bigint, _cut bigint, source_size bigint, target double"
+    names = "pattern string, whole bigint, cut bigint, source_size bigint, target double"
     table = spark.createDataFrame(table, names)
-    out = docs.drop("copies", "source_size", "target").withColumns({"_pattern": as_text, "_draw": draw})
-    out = out.join(F.broadcast(table), "_pattern").join(extra, ["_pattern", "_draw"], "left")
-    below = F.shiftrightunsigned("_draw", 64 - RANGE_BITS) < F.coalesce("_cut", F.lit(2**RANGE_BITS))
-    copies = F.col("_whole") + F.when(below, 1).otherwise(F.coalesce("_extra", F.lit(0)))
-    copies = F.least(copies, F.lit(most)).cast("int")
-    return out.withColumn("copies", copies).drop("_pattern", "_draw", "_whole", "_cut", "_extra")
+    doc = F.struct(docs.drop("copies", "source_size", "target")["*"]).alias("doc")
+    out = docs.select(doc, as_text.alias("pattern"), draw.alias("draw")).join(F.broadcast(table), "pattern")
+    out = out.join(extra, ["pattern", "draw"], "left")
+    below = range_ < F.coalesce("cut", F.lit(2**RANGE_BITS))
+    copies = F.col("whole") + F.when(below, 1).otherwise(F.coalesce("extra", F.lit(0)))
+    return out.select("doc.*", "source_size", "target", F.least(copies, F.lit(most)).cast("int").alias("copies"))

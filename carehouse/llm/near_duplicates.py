@@ -37,6 +37,7 @@ from carehouse.session import WorkArea, stage
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
+MOST_BROADCAST = 4_000_000  # row hashes, 8 bytes each
 SIGNATURE, BAND = 125, 5
 #: Bits of a run by which its frequency is counted.
 COUNTED_BITS = 18
@@ -298,23 +299,25 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
 def drop_near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
-    All columns stay as they are. Documents with a null or blank text all stay.
+    All columns stay as they are, whatever their names. Documents with a null or blank text all
+    stay. The texts themselves are only shuffled if more rows go than can be broadcast.
     """
     groups = linked_texts(docs, least)
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = docs.select("doc_id", text_key().alias("_key"), row.alias("_row"))
-    rows = keyed.where("_key is not null").join(groups, F.col("_key") == F.col("key"), "left")
-    rows = rows.select("doc_id", "_row", F.coalesce("group", "_key").alias("_group"))
-    # One row of each group, and how many rows are exactly like it.
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    counted = rows.groupBy("_group", "doc_id", "_row").agg(F.count(F.lit(1)).alias("_times"))
-    picked = counted.groupBy("_group").agg(F.min_by(F.struct("_row", "_times"), order).alias("_pick"))
-    picked = stage(picked.select(F.col("_pick._row").alias("_row"), F.col("_pick._times").alias("_times")), "kept-rows")
-    marked = docs.withColumn("_row", row)
-    alone = docs.where(text_key().isNull())
-    once = marked.join(picked.where("_times = 1"), "_row", "left_semi").drop("_row")
-    repeated = picked.where("_times > 1")
-    out = once.unionByName(alone)
+    keyed = docs.select("doc_id", text_key().alias("key"), row.alias("row"))
+    rows = keyed.where("key is not null").join(groups, "key", "left")
+    # Rows that are exactly alike share a hash; one of them stays.
+    counted = rows.groupBy(F.coalesce("group", "key").alias("group"), "doc_id", "row").agg(F.count(F.lit(1)).alias("times"))
+    counted = stage(counted, "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    picked = counted.groupBy("group").agg(F.min_by(F.struct("row", "times"), order).alias("pick")).select("pick.*")
+    dropped = stage(counted.select("row").join(picked.select("row"), "row", "left_anti"), "dropped-rows")
+    repeated = stage(picked.where("times > 1").select("row"), "repeated-rows")
+
+    marked = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    kept = marked.join(broadcast_if_small(dropped, MOST_BROADCAST), "row", "left_anti")
     if not repeated.isEmpty():
-        out = out.unionByName(marked.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row"))
-    return out
+        repeated = broadcast_if_small(repeated, MOST_BROADCAST)
+        once = kept.join(repeated, "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc"))
+        kept = kept.join(repeated, "row", "left_anti").unionByName(once)
+    return kept.select("doc.*")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.llm.components import connected_components
-from carehouse.llm.vectors import matrix, pair_blocks, sample_vectors, unit, usable_vectors
+from carehouse.llm.vectors import block_rows, by_length, matrix, pair_blocks, sample_vectors, unit, usable_vectors
 from carehouse.session import stage
 
-BLOCK = 4096
 MOST_PIVOTS = 1024
 
 
@@ -86,26 +86,31 @@ def _join_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"row": nodes[some], "links": links[some], "root": nodes[lowest[some]]})
 
 
+def _links(usable: DataFrame, length: int, least: float, pivots: int | None) -> DataFrame:
+    """Links and forests of all usable vectors of one length."""
+    size = block_rows(length)
+    wanted = pivots or min(MOST_PIVOTS, math.ceil(usable.count() / size))
+    chosen = np.unique(sample_vectors(usable, wanted), axis=0)
+    cells = stage(_cells(usable, chosen, math.sqrt(max(0.0, 2 - 2 * least))), "cells")
+    units = pair_blocks(cells.where("home"), cells, size)
+    schema = "row bigint, links bigint, root bigint"
+    return units.groupBy("cell", "i", "j").applyInPandas(lambda g: _join_block(g, least), schema)
+
+
 def vector_links(vectors: DataFrame, least: float = 0.9, pivots: int | None = None) -> DataFrame:
     """Link all vectors (vec_id, embedding) with a cosine of at least ``least``.
 
     Output, one row per input row: vec_id, n_links (other rows linked directly), component_id
     (smallest vec_id reachable by links, its own included), kept (vec_id = component_id).
-    Vectors that are null, zero, of another length than most, or hold null or non-finite
-    components link with nothing. Repeated rows link with each other. Further columns are
+    Vectors that are null, zero, or hold null or non-finite components link with nothing, and
+    those of different lengths not with each other. Repeated rows link. Further columns are
     ignored; an empty table gives no rows.
     """
     rows = usable_vectors(vectors)
-    usable = rows.where("vector is not null")
-    wanted = pivots or min(MOST_PIVOTS, math.ceil(usable.count() / BLOCK))
-    chosen = np.unique(sample_vectors(rows, max(1, wanted)), axis=0)
-    if not len(chosen):
+    found = [_links(usable, length, least, pivots) for length, usable in by_length(rows).items()]
+    if not found:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    cells = stage(_cells(usable, chosen, math.sqrt(max(0.0, 2 - 2 * least))), "cells")
-    units = pair_blocks(cells.where("home"), cells, BLOCK)
-    schema = "row bigint, links bigint, root bigint"
-    found = units.groupBy("cell", "i", "j").applyInPandas(lambda g: _join_block(g, least), schema)
-    found = stage(found, "links")
+    found = stage(reduce(DataFrame.unionByName, found), "links")
     counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select("row", "root"))
     named = rows.select("row", "vec_id").join(counts, "row", "left").join(groups, F.col("row") == F.col("node"), "left")

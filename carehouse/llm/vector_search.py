@@ -15,13 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carehouse.llm.vectors import matrix, pair_blocks, sample_vectors, unit, usable_vectors
+from carehouse.llm.vectors import by_length, matrix, pair_blocks, sample_vectors, unit, usable_vectors
 from carehouse.session import stage
 
 COLUMNS = 16
@@ -120,16 +121,20 @@ def nearest_vectors(
 
     Output: query_id, rank (from 1), vec_id, score; nearest first, ties to the smaller vec_id.
     A row isn't its own neighbour, but a repeated one is. Fewer candidates than ``nearest``
-    are all returned. Vectors that are null, zero, of another length than most, or hold null
-    or non-finite components take no part. Further columns are ignored.
+    are all returned. Vectors that are null, zero, or hold null or non-finite components take
+    no part, and only vectors of one length are compared. Further columns are ignored.
     """
     rows = usable_vectors(vectors)
-    usable = rows.where("vector is not null")
-    n = usable.count()
-    known = sample_vectors(rows, sample)
-    if not len(known):
+    found = [_nearest_of(usable, is_query, nearest, recall, sample) for usable in by_length(rows).values()]
+    if not found:
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    lists = fit_lists(known, max(1, min(1024, math.ceil(n / BLOCK))), nearest, recall)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of(usable: DataFrame, is_query: Column, nearest: int, recall: float, sample: int) -> DataFrame:
+    """The search among usable vectors of one length."""
+    known = sample_vectors(usable, sample)
+    lists = fit_lists(known, max(1, min(1024, math.ceil(usable.count() / BLOCK))), nearest, recall)
     held = stage(_dealt(usable, lists, 1), "lists")
     asked = stage(_dealt(usable.where(is_query), lists, lists.probes), "queries")
     rotation = lists.rotation

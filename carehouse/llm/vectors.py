@@ -15,18 +15,26 @@ from carehouse.session import stage
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) numbered by ``row``, with ``vector`` null where it can't be compared.
 
-    Comparable are vectors of the table's most frequent length, not all zero, without null
-    or non-finite components.
+    Comparable, with others of the same length, are vectors that are not all zero and hold no
+    null or non-finite component.
     """
     e = F.col("embedding").cast("array<double>")
     sound = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(sound & F.exists(e, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("bigint"), F.when(sound, e).alias("vector"))
-    rows = stage(rows, "vectors")
-    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count()
-    usual = lengths.orderBy(F.desc("count"), "n").first()
-    keep = F.size("vector") == (usual[0] if usual else 0)
-    return rows.withColumn("vector", F.when(keep, F.col("vector")))
+    return stage(rows, "vectors")
+
+
+def by_length(rows: DataFrame) -> dict[int, DataFrame]:
+    """The usable vectors apart by length: one part for each model that made them."""
+    usable = rows.where("vector is not null")
+    lengths = [r[0] for r in usable.select(F.size("vector")).distinct().collect()]
+    return {n: usable.where(F.size("vector") == n) for n in sorted(lengths)}
+
+
+def block_rows(length: int) -> int:
+    """How many vectors of a length one side of a comparison holds: 16 MB of them."""
+    return max(256, (1 << 21) // length)
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
