@@ -31,3 +31,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join a large frame to a lookup, broadcasting the lookup when its size allows."""
     return big.join(broadcast_if_small(lookup, max_rows), on, how)
+
+
+def join_id_ranges(rows: DataFrame, id_column: str, ranges: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to the id ranges (first_id, last_id, both included) that hold their id.
+
+    Both sides meet on blocks of 65,536 ids, so that a row is compared with the few ranges of its
+    own block. ``how`` may be inner, left_semi or left_anti.
+    """
+    block = F.explode(F.sequence(F.shiftright("first_id", 16), F.shiftright("last_id", 16)))
+    blocks = broadcast_if_small(ranges.where("first_id <= last_id").withColumn("_block", block))
+    held = F.col(id_column).between(F.col("first_id"), F.col("last_id"))
+    joined = rows.withColumn("_own_block", F.shiftright(id_column, 16))
+    return joined.join(blocks, (F.col("_own_block") == F.col("_block")) & held, how).drop("_own_block", "_block")

@@ -12,6 +12,7 @@ quarantine) write to a fresh folder under the shared checkpoint folder
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +33,21 @@ from carehouse.operators.validate import (
     known_departments,
     quarantine_lines,
 )
-from carehouse.plans import reports
+from carehouse.plans import reports, surveillance
+from carehouse.plans.check_load import check_appended_rows as _check_appended_rows
 from carehouse.plans.load import (
     FeedBatch,
-    admission_measure_rows,
     append_feed_batch as _append_feed_batch,
-    appended_rows,
     build_warehouse as _build_warehouse,
-    fact_rows,
+    load_feed,
     prepare_load,
     reconcile_loaded_totals as _reconcile,
-    visit_measure_rows,
     write_keyed,
 )
+from carehouse.plans.published import PublishedWarehouse
 from carehouse.plans.repair import repair_warehouse as _repair
 from carehouse.plans.resume import resume_load
+from carehouse.plans.standing import add_sums, standing_reports, start_sums
 from carehouse.plans.state import StoredState
 from carehouse.plans.suite import (
     current_reports,
@@ -56,11 +57,12 @@ from carehouse.plans.suite import (
     write_reports,
 )
 from carehouse.plans.warehouse import Warehouse
+from carehouse.plans.withdraw import record_deliveries, withdraw_resent_files as _withdraw
 from carehouse.session import configure, stage, work_dir
 from carehouse.sources.feed import feed_lines
 from carehouse.sources.lookups import scan_age_bands, scan_departments
-from carehouse.sources.stored import read_table, read_warehouse
-from carehouse.schemas import LARGE_TABLES, PRIMARY_KEYS, WAREHOUSE_TABLES
+from carehouse.sources.stored import read_table, read_warehouse, table_path
+from carehouse.schemas import LARGE_TABLES, WAREHOUSE_TABLES
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +85,14 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, name, location)
 
 
+def published_from_stored(spark: SparkSession, folder: str, purpose: str, names=WAREHOUSE_TABLES) -> PublishedWarehouse:
+    """A new published warehouse over the stored tables ``names``, which are not copied."""
+    configure(spark)
+    wh = PublishedWarehouse(spark, work_dir(spark, purpose))
+    wh.adopt({n: table_path(folder, n) for n in names})
+    return wh
+
+
 def warehouse_from_stored(spark: SparkSession, folder: str, purpose: str, names=WAREHOUSE_TABLES) -> Warehouse:
     """A new warehouse holding copies of the stored tables ``names`` from ``folder``."""
     wh = new_warehouse(spark, purpose)
@@ -124,10 +134,14 @@ GROUP BY d.nom_region, year(f.date_de_passage)
 
 
 def query_warehouse_sql(spark: SparkSession, folder: str, text: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
-    """Run SQL text over the stored warehouse tables, registered as views by name."""
-    for name, df in read_warehouse(spark, folder).items():
+    """Run SQL text over the stored warehouse tables, known by their names.
+
+    The names are views of a session of their own, so the caller's views stay as they are.
+    """
+    own = configure(spark.newSession())
+    for name, df in read_warehouse(own, folder).items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return own.sql(text)
 
 
 # -- cleaning -----------------------------------------------------------------------
@@ -417,48 +431,94 @@ def load_departments_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all accepted deliveries into a warehouse, replacing facts and measures."""
-    wh = warehouse_from_stored(spark, folder, "build", ["departement", "age"])
-    return _build_warehouse(wh, _batch(spark, folder))
+    """Load all accepted deliveries, replacing facts and measures, and publish all tables at once."""
+    with published_from_stored(spark, folder, "build", ["departement", "age"]).load() as load:
+        return _build_warehouse(load, _batch(spark, folder))
 
 
 def append_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Append accepted deliveries after the stored warehouse rows, continuing its ids."""
-    wh = warehouse_from_stored(spark, folder, "append")
-    return _append_feed_batch(wh, _batch(spark, folder))
-
-
-def _numbered(spark: SparkSession, folder: str, purpose: str):
-    """A warehouse with the stored dimensions, and a batch numbered after the stored ids."""
-    stored = [_t(spark, folder, n).agg(F.max(PRIMARY_KEYS[n])).first()[0] for n in LARGE_TABLES]
-    wh = warehouse_from_stored(spark, folder, purpose, ["departement", "age"])
-    return wh, prepare_load(wh, _batch(spark, folder), "append", max([i for i in stored if i is not None], default=0))
+    with published_from_stored(spark, folder, "append").load() as load:
+        return _append_feed_batch(load, _batch(spark, folder))
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted clean lines numbered after the largest stored id."""
-    return _numbered(spark, folder, "keys")[1].keyed
+    load = published_from_stored(spark, folder, "keys").load()
+    return prepare_load(load, _batch(spark, folder), "append").keyed
 
 
-def _appended(spark: SparkSession, folder: str, table: str, project) -> DataFrame:
-    wh, result = _numbered(spark, folder, f"load_{table}")
-    wh.write(table, project(result.keyed), "append")
-    return appended_rows(wh, table, result.start_after)
+def _appended(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """Append the feed's rows to the stored ``tables``, in this order; the rows that the last one gained."""
+    with published_from_stored(spark, folder, f"load_{tables[-1]}").load() as load:
+        write_keyed(load, prepare_load(load, _batch(spark, folder), "append").keyed, "append", tables)
+    return load.new_rows(tables[-1])
 
 
 def load_visit_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows an append wrote to the visit measure table."""
-    return _appended(spark, folder, "passage", visit_measure_rows)
+    """Rows that an append added to the stored visit measures."""
+    return _appended(spark, folder, "passage")
 
 
 def load_admission_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows an append wrote to the admission measure table."""
-    return _appended(spark, folder, "hospitalisation", admission_measure_rows)
+    """Rows that an append added to the stored admission measures."""
+    return _appended(spark, folder, "hospitalisation")
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows an append wrote to the fact table."""
-    return _appended(spark, folder, "urgence_covid", fact_rows)
+    """Rows that an append added to the stored facts, after their measures."""
+    return _appended(spark, folder, *LARGE_TABLES)
+
+
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The six reports after an append, brought up to date from stored sums; each written to its own folder."""
+    wh = published_from_stored(spark, folder, "refresh")
+    with wh.load() as load:
+        start_sums(load)
+    with wh.load() as load:
+        load_feed(load, _batch(spark, folder), "append")
+        add_sums(load)
+    return write_reports(standing_reports(wh.current()), work_dir(spark, "refreshed_reports"))
+
+
+def check_appended_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the feed to the stored warehouse, if the new rows break no key or reference; what was found."""
+    load = published_from_stored(spark, folder, "checked").load()
+    load_feed(load, _batch(spark, folder), "append")
+    found = stage(_check_appended_rows(load), "appended-row-checks")
+    if found.where("violations > 0").isEmpty():
+        load.commit()
+    return found
+
+
+def withdraw_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, then take back each delivery whose file was sent again later."""
+    batch = _batch(spark, folder)
+    wh = published_from_stored(spark, folder, "withdraw", ["departement", "age"])
+    with wh.load() as load:
+        record_deliveries(load, load_feed(load, batch, "overwrite"), batch.deliveries, "overwrite")
+    with wh.load() as load:
+        return _withdraw(load)
+
+
+def find_epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's spells of days with a high share of suspected visits."""
+    visits = visit_rows(_t(spark, folder, "urgence_covid"), _t(spark, folder, "passage"))
+    return surveillance.find_epidemic_waves(visits, _t(spark, folder, "departement"))
+
+
+def find_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells of days for which a department never reported."""
+    departments = known_departments_named(_t(spark, folder, "departement"), _t(spark, folder, "departements_src"))
+    return surveillance.find_reporting_gaps(_accepted(spark, folder)[0], departments)
+
+
+def nowcast_recent_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visits each region's newest days will show once late lines are in."""
+    lines, accepted = _accepted(spark, folder)
+    departments = known_departments_named(_t(spark, folder, "departement"), _t(spark, folder, "departements_src"))
+    observations = merge_observations(None, revision_candidates(lines, accepted))
+    return surveillance.nowcast_recent_visits(observations, accepted, departments)
 
 
 def reconcile_loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,14 +529,15 @@ def reconcile_loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reconcile(wh, result.lines)
 
 
-def _revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean lines of accepted deliveries with their publication time."""
+def _accepted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Clean lines of accepted deliveries, and the manifest rows of those deliveries."""
     configure(spark)
     batch = _batch(spark, folder)
     known = known_departments(_t(spark, folder, "departement"), batch.departements_src)
     decisions = delivery_decisions(batch.lines, batch.deliveries, known, _t(spark, folder, "age"))
-    lines = clean.clean_feed(accepted_lines(batch.lines, stage(decisions, "delivery_decisions")))
-    return revision_candidates(lines, batch.deliveries)
+    decisions = stage(decisions, "delivery_decisions")
+    accepted = batch.deliveries.join(decisions.where("accepted").select("delivery_id"), "delivery_id", "left_semi")
+    return clean.clean_feed(accepted_lines(batch.lines, decisions)), accepted
 
 
 def upsert_feed_revisions(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
@@ -484,8 +545,10 @@ def upsert_feed_revisions(spark: SparkSession, folder: str, state_dir: str | Non
 
     ``state_dir`` holds the table that earlier runs merged into; without it a new one starts.
     """
+    lines, accepted = _accepted(spark, folder)
     state = StoredState(spark, state_dir or work_dir(spark, "current_state"))
-    return state.merge(merge_revisions, _revisions(spark, folder)).drop("published_at")
+    merge = partial(merge_revisions, deliveries=accepted)
+    return state.merge(merge, revision_candidates(lines, accepted)).drop("published_at")
 
 
 def feed_revision_history(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
@@ -494,7 +557,7 @@ def feed_revision_history(spark: SparkSession, folder: str, state_dir: str | Non
     ``state_dir`` holds what earlier runs merged, as for ``upsert_feed_revisions``.
     """
     state = StoredState(spark, state_dir or work_dir(spark, "observations"))
-    return revision_history(state.merge(merge_observations, _revisions(spark, folder)))
+    return revision_history(state.merge(merge_observations, revision_candidates(*_accepted(spark, folder))))
 
 
 def current_state_reports(spark: SparkSession, folder: str) -> DataFrame:

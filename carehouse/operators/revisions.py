@@ -31,16 +31,20 @@ def _together(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     return rows if stored is None else stored.select(*rows.columns).unionByName(rows)
 
 
-def merge_revisions(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
+def merge_revisions(current: DataFrame | None, candidates: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Merge candidate lines into a current-state table (same columns, with published_at).
 
+    ``deliveries`` (delivery_id, published_at) names the candidates' deliveries; without it they
+    are gathered from the candidates, which reads those twice.
+
     Output: one row per (dep, date_de_passage, sursaud_cl_age_corona) with the
     winning line's values, delivery_id, line_no and published_at.
     """
     rows = _together(current, candidates)
     # A line's place in time as one integer: its delivery's rank, then its number. Columns
     # of fixed width keep the aggregate a hash aggregate, without sorting the feed.
-    files = rows.groupBy("delivery_id").agg(F.max("published_at").alias("published_at"))
+    files = _together(current, (candidates if deliveries is None else deliveries).select("delivery_id", "published_at"))
+    files = files.groupBy("delivery_id").agg(F.max("published_at").alias("published_at"))
     ranks = assign_surrogate_keys(files, order=["published_at", "delivery_id"], id_column="_rank")
     placed = rows.join(broadcast_if_small(ranks.select("delivery_id", "_rank")), "delivery_id")
     place = F.shiftleft("_rank", 32) + F.coalesce("line_no", F.lit(0))

@@ -13,6 +13,7 @@ Repeated lines and re-sent files load as separate rows, as the original pipeline
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from carehouse.operators.clean import clean_departments, clean_feed
 from carehouse.operators.keys import assign_surrogate_keys
 from carehouse.operators.validate import accepted_lines, delivery_decisions
-from carehouse.plans.warehouse import Warehouse
+from carehouse.plans.warehouse import Warehouse, WarehouseTables
 from carehouse.session import stage
 from carehouse.sources.feed import feed_lines
 from carehouse.schemas import (
@@ -84,7 +85,7 @@ class LoadResult:
 
 
 def prepare_load(
-    warehouse: Warehouse, batch: FeedBatch, mode: str, start_after: int | None = None
+    warehouse: WarehouseTables, batch: FeedBatch, mode: str, start_after: int | None = None
 ) -> LoadResult:
     """Create and seed the warehouse, check the batch and number its accepted lines.
 
@@ -107,14 +108,17 @@ def prepare_load(
     return LoadResult(decisions, lines, keyed, start_after, departments_added, ages_added)
 
 
-def write_keyed(warehouse: Warehouse, keyed: DataFrame, mode: str) -> None:
-    """Write the three projections of keyed lines: measures first, the fact table last."""
-    warehouse.write("passage", visit_measure_rows(keyed), mode)
-    warehouse.write("hospitalisation", admission_measure_rows(keyed), mode)
-    warehouse.write("urgence_covid", fact_rows(keyed), mode)
+# What a keyed line gives each large table, measures before the facts that refer to them.
+KEYED_ROWS = {"passage": visit_measure_rows, "hospitalisation": admission_measure_rows, "urgence_covid": fact_rows}
 
 
-def load_feed(warehouse: Warehouse, batch: FeedBatch, mode: str = "overwrite") -> LoadResult:
+def write_keyed(warehouse: WarehouseTables, keyed: DataFrame, mode: str, tables: Iterable[str] = LARGE_TABLES) -> None:
+    """Write the projections of keyed lines: measures first, the fact table last."""
+    for name in tables:
+        warehouse.write(name, KEYED_ROWS[name](keyed), mode)
+
+
+def load_feed(warehouse: WarehouseTables, batch: FeedBatch, mode: str = "overwrite") -> LoadResult:
     """Check, number and write a feed batch. ``mode`` 'overwrite' replaces facts and measures."""
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -123,7 +127,7 @@ def load_feed(warehouse: Warehouse, batch: FeedBatch, mode: str = "overwrite") -
     return result
 
 
-def build_warehouse(warehouse: Warehouse, batch: FeedBatch) -> DataFrame:
+def build_warehouse(warehouse: WarehouseTables, batch: FeedBatch) -> DataFrame:
     """Load a batch replacing stored facts and measures; row counts per table after the load.
 
     Output: table_name, rows.
@@ -136,7 +140,7 @@ def build_warehouse(warehouse: Warehouse, batch: FeedBatch) -> DataFrame:
     )
 
 
-def append_feed_batch(warehouse: Warehouse, batch: FeedBatch) -> DataFrame:
+def append_feed_batch(warehouse: WarehouseTables, batch: FeedBatch) -> DataFrame:
     """Append a batch after the stored rows, continuing the ids.
 
     Output: table_name, rows_added, rows_after.
@@ -172,12 +176,3 @@ def reconcile_loaded_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     return warehouse.spark.createDataFrame(
         rows, "column_name string, feed_sum bigint, warehouse_sum bigint, lines bigint, stored_rows bigint"
     )
-
-
-def appended_rows(warehouse: Warehouse, table: str, start_after: int) -> DataFrame:
-    """Rows of a large table whose id is above ``start_after``: those a load appended."""
-    key = {"passage": "id_passage", "hospitalisation": "id_hospitalisation", "urgence_covid": "id_urgence_covid"}[
-        table
-    ]
-    assert table in LARGE_TABLES
-    return warehouse.table(table).where(F.col(key) > F.lit(start_after))

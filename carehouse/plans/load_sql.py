@@ -1,6 +1,6 @@
 """Reference SQL for loads into the warehouse, over the landed inputs and stored tables."""
 
-from carehouse.functions.reference_sql import ACCEPTED_CLEAN_LINES, CLEAN_DEPARTMENTS
+from carehouse.functions.reference_sql import ACCEPTED_CLEAN_LINES, CLEAN_DEPARTMENTS, DELIVERY_DECISIONS
 from carehouse.schemas import (
     ADMISSION_MEASURES,
     AGE_SEED,
@@ -100,3 +100,16 @@ TABLE_ROWS_CREATE_RESET_SQL = "\nUNION ALL\n".join(
     f"CAST(0 AS BIGINT) AS rows_after_reset"
     for t in ["departement", "age", "passage", "hospitalisation", "urgence_covid"]
 )
+
+# Loaded deliveries whose file was sent again later, with the rows and visits that they had given.
+WITHDRAWN_DELIVERIES_SQL = f"""
+WITH loaded AS (
+  SELECT d.delivery_id, d.file_name,
+         first_value(d.delivery_id) OVER (PARTITION BY d.file_name ORDER BY d.published_at DESC, d.delivery_id DESC) AS kept_delivery_id
+  FROM deliveries d JOIN ({DELIVERY_DECISIONS}) c ON c.delivery_id = d.delivery_id WHERE c.accepted
+),
+lines AS (SELECT delivery_id, count(*) AS n, sum(nbre_pass_tot) AS visits FROM ({ACCEPTED_CLEAN_LINES}) l GROUP BY delivery_id)
+SELECT l.delivery_id, l.file_name, l.kept_delivery_id,
+       CAST(coalesce(n, 0) AS BIGINT) AS rows_removed, CAST(coalesce(visits, 0) AS BIGINT) AS visits_removed
+FROM loaded l LEFT JOIN lines USING (delivery_id) WHERE l.delivery_id <> l.kept_delivery_id
+"""

@@ -2,6 +2,7 @@
 
 import re
 
+from carehouse.plans.load_sql import AGE_AFTER_SEED_SQL, DEPARTMENTS_AFTER_LOAD_SQL, KEYED_LINES_SQL
 from carehouse.functions.reference_sql import ACCEPTED_CLEAN_LINES, CLEAN_DEPARTMENTS
 from carehouse.operators.revisions_sql import LATEST_REVISIONS_SQL
 from carehouse.operators.star_sql import in_year
@@ -176,3 +177,23 @@ current_departement AS (
 )
 {_current}
 """
+
+# The suite over the stored tables with the feed's accepted lines appended.
+_appended = re.sub(r"\b(urgence_covid|passage|hospitalisation|departement|age) ([a-z])\b", r"all_\1 \2", STACKED_REPORTS_SQL)
+REPORTS_AFTER_APPEND_SQL = f"""
+WITH keyed AS MATERIALIZED ({KEYED_LINES_SQL}),
+all_urgence_covid AS (
+  SELECT id_passage, id_hospitalisation, date_de_passage, num_departement, id_age FROM urgence_covid
+  UNION ALL SELECT id, id, date_de_passage, dep, sursaud_cl_age_corona FROM keyed
+),
+all_passage AS (
+  SELECT id_passage, {', '.join(VISIT_MEASURES.values())} FROM passage UNION ALL SELECT id, {', '.join(VISIT_MEASURES)} FROM keyed
+),
+all_hospitalisation AS (
+  SELECT id_hospitalisation, {', '.join(ADMISSION_MEASURES.values())} FROM hospitalisation
+  UNION ALL SELECT id, {', '.join(ADMISSION_MEASURES)} FROM keyed
+),
+all_departement AS ({DEPARTMENTS_AFTER_LOAD_SQL}),
+all_age AS ({AGE_AFTER_SEED_SQL})
+{_appended}
+"""

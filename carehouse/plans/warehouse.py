@@ -8,9 +8,8 @@ reports filter on the date. Spark's Parquet tables do not enforce keys, so the c
 design are jobs in ``carehouse.operators.quality``.
 
 Writes go measure tables first and the fact table last: an interrupted append leaves
-only measure rows no fact points to (``find_orphan_measures`` lists them). Parquet has
-no multi-table transaction, so an interrupted overwrite must be rerun before readers
-use the warehouse.
+only measure rows no fact points to (``find_orphan_measures`` lists them). These
+tables change one after the other; ``carehouse.plans.published`` changes all at once.
 """
 
 from __future__ import annotations
@@ -40,7 +39,57 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-class Warehouse:
+class WarehouseTables:
+    """What every kind of warehouse does with its five tables.
+
+    A kind says how to read (``table``), write (``write``) and create them.
+    """
+
+    spark: SparkSession
+
+    def create(self) -> list[str]:
+        raise NotImplementedError
+
+    def table(self, name: str) -> DataFrame:
+        raise NotImplementedError
+
+    def write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
+        raise NotImplementedError
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in WAREHOUSE_TABLES}
+
+    def seed_age(self) -> DataFrame:
+        """Insert the seven fixed age rows whose id is not stored yet; returns those added."""
+        seed = self.spark.createDataFrame(AGE_SEED, AGE_SCHEMA)
+        added = seed.join(self.table("age").select("id_age"), "id_age", "left_anti")
+        added = stage(added, "age_seed")
+        self.write("age", added)
+        return added
+
+    def add_departments(self, incoming: DataFrame) -> DataFrame:
+        """Append incoming department rows whose code is not stored; a stored row always wins.
+
+        ``incoming`` must already hold one row per code (``clean_departments``).
+        Returns the rows added.
+        """
+        stored = self.table("departement").select("num_departement")
+        added = incoming.join(stored, "num_departement", "left_anti").select(
+            "num_departement", "nom_departement", "nom_region"
+        )
+        added = stage(added, "departments_added")
+        self.write("departement", added)
+        return added
+
+    def max_key(self) -> int:
+        """Largest id stored in any of the three large tables (0 when empty)."""
+        maxima = [
+            self.table(name).agg(F.max(PRIMARY_KEYS[name])).first()[0] for name in LARGE_TABLES
+        ]
+        return max([m for m in maxima if m is not None], default=0)
+
+
+class Warehouse(WarehouseTables):
     """A warehouse database in the Spark catalog.
 
     ``location`` places the database's managed tables in a chosen folder (a shared
@@ -66,9 +115,6 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in WAREHOUSE_TABLES}
-
     def row_counts(self) -> dict[str, int]:
         return {name: (self.table(name).count() if self.exists(name) else 0) for name in WAREHOUSE_TABLES}
 
@@ -147,28 +193,6 @@ class Warehouse:
         # A session set to dynamic overwrite would keep the years that ``rows`` lacks.
         self._insert(name, rows, "static", overwrite=(mode == "overwrite"))
 
-    def seed_age(self) -> DataFrame:
-        """Insert the seven fixed age rows whose id is not stored yet; returns those added."""
-        seed = self.spark.createDataFrame(AGE_SEED, AGE_SCHEMA)
-        added = seed.join(self.table("age").select("id_age"), "id_age", "left_anti")
-        added = stage(added, "age_seed")
-        self.write("age", added)
-        return added
-
-    def add_departments(self, incoming: DataFrame) -> DataFrame:
-        """Append incoming department rows whose code is not stored; a stored row always wins.
-
-        ``incoming`` must already hold one row per code (``clean_departments``).
-        Returns the rows added.
-        """
-        stored = self.table("departement").select("num_departement")
-        added = incoming.join(stored, "num_departement", "left_anti").select(
-            "num_departement", "nom_departement", "nom_region"
-        )
-        added = stage(added, "departments_added")
-        self.write("departement", added)
-        return added
-
     def import_tables(self, frames: dict[str, DataFrame]) -> None:
         """Start the warehouse from existing stored tables (e.g. an export of an older one).
 
@@ -179,13 +203,6 @@ class Warehouse:
             if name in frames:
                 self.write(name, frames[name])
 
-    def max_key(self) -> int:
-        """Largest id stored in any of the three large tables (0 when empty)."""
-        maxima = [
-            self.table(name).agg(F.max(PRIMARY_KEYS[name])).first()[0] for name in LARGE_TABLES
-        ]
-        return max([m for m in maxima if m is not None], default=0)
-
     # -- querying -----------------------------------------------------------------
 
     def sql(self, text: str) -> DataFrame:
