@@ -7,7 +7,7 @@ from helpers import duck_rows, spark_rows
 
 from carehouse import jobs
 from carehouse.operators import clean_sql, quality_sql, repair_sql, revisions_sql, star_sql, validate_sql
-from carehouse.plans import load_sql, reports_sql
+from carehouse.plans import load_sql, reports_sql, surveillance_sql
 from carehouse.sources import scans_sql
 
 CASES = [
@@ -37,6 +37,11 @@ CASES = [
     (jobs.quarantine_bad_feed_rows, validate_sql.QUARANTINED_LINES_SQL),
     (jobs.build_warehouse, load_sql.TABLE_ROWS_AFTER_BUILD_SQL),
     (jobs.append_feed_batch, load_sql.TABLE_ROWS_AFTER_APPEND_SQL),
+    (jobs.withdraw_resent_files, load_sql.WITHDRAWN_DELIVERIES_SQL),
+    (jobs.refresh_reports, reports_sql.REPORTS_AFTER_APPEND_SQL),
+    (jobs.find_epidemic_waves, surveillance_sql.EPIDEMIC_WAVES_SQL),
+    (jobs.find_reporting_gaps, surveillance_sql.REPORTING_GAPS_SQL),
+    (jobs.nowcast_recent_visits, surveillance_sql.RECENT_VISITS_ESTIMATE_SQL),
     (jobs.upsert_feed_revisions, revisions_sql.LATEST_REVISIONS_SQL),
     (jobs.feed_revision_history, revisions_sql.REVISION_HISTORY_SQL),
     (jobs.current_state_reports, reports_sql.CURRENT_STATE_REPORTS_SQL),
