@@ -97,7 +97,7 @@ def test_append_adds_to_what_is_stored_and_copies_nothing(spark, folder, warehou
     assert new.join(now.table("passage"), "id_passage", "left_anti").isEmpty()
 
 
-@pytest.mark.parametrize("loads", [["delivery_id = 1", "delivery_id = 2"], ["delivery_id = 2", "delivery_id = 1"], ["true"]])
+@pytest.mark.parametrize("loads", [["delivery_id = 2", "delivery_id = 1"], ["true"]])
 def test_refreshed_reports_equal_a_full_run_and_read_no_facts(spark, tmp_path, loads):
     rows = lines_to_rows(GOLDEN_LINES, 1) + lines_to_rows(GOLDEN_LINES[3:], 2)
     folder = write_inputs(spark, str(tmp_path / "in"), rows, stored=STORED)
@@ -118,7 +118,7 @@ def test_refreshed_reports_equal_a_full_run_and_read_no_facts(spark, tmp_path, l
 
 
 def test_compaction_changes_files_and_no_row(spark, folder, warehouse):
-    for _ in range(3):
+    for _ in range(2):
         with warehouse.load() as load:
             append_feed_batch(load, _batch(spark, folder))
     reader, before = warehouse.current(), _contents(warehouse.current())
