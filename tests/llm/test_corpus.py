@@ -215,7 +215,7 @@ def test_short_notices_with_missing_words_and_of_other_licenses(spark):
         "This work is licensed under the GNU General Public License, version 2.",
     ]
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
-    assert [(r["doc_id"], r["license"], r["coverage"]) for r in found] == [(0, "MIT", 0.8), (1, "MIT", 1.0)]
+    assert [(r["doc_id"], r["license"], r["coverage"]) for r in found] == [(0, "MIT", 0.8), (1, "MIT", 1.0), (3, "GPL-2.0-only", 1.0)]
 
 
 def test_vectors_against_all_pairs(spark):
