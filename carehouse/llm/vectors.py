@@ -51,7 +51,9 @@ def sample_vectors(rows: DataFrame, most: int) -> np.ndarray:
     """At most ``most`` usable vectors, scaled to length 1, spread over the table by hash."""
     usable = rows.where("vector is not null")
     n = usable.count()
-    part = usable.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < math.ceil(1_200_000 * most / max(n, 1)))
+    # Somewhat more than wanted are let through, so that even a sample of one is never empty.
+    wanted = most + 5 * math.sqrt(most) + 20
+    part = usable.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < math.ceil(1_000_000 * wanted / max(n, 1)))
     found = matrix(part.orderBy(F.xxhash64("row")).limit(most).select("vector").toPandas()["vector"])
     return unit(found) if len(found) else found
 

@@ -63,3 +63,13 @@ def test_vectors_of_each_length_meet_their_own(spark):
         mine = sorted((r for r in found if r["query_id"] == i), key=lambda r: r["rank"])
         assert [r["vec_id"] for r in mine] == [b for _, b in near]
         assert np.allclose([r["score"] for r in mine], [-c for c, _ in near])
+
+
+def test_links_of_more_vectors_than_a_small_sample_meets(spark):
+    x = np.random.default_rng(10).standard_normal((700, 4))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    for pivots in (None, 1, 5):
+        found = {r["vec_id"]: r["n_links"] for r in vector_links(frame, pivots=pivots).collect()}
+        assert [found[i] for i in range(700)] == expected
