@@ -2,8 +2,10 @@
 
 Each document keeps a segment tree: its leaves are stretches of about ``LEAF`` words with
 their characters and tokens, inner nodes hold the sums of the two below, the root the total.
-An edit re-encodes only the leaves it touches and one on each side, then corrects the sums on
-the way to the root.
+An edit re-encodes only the leaves it touches and one on each side, spreads their words evenly
+over the same leaves, and corrects the sums on the way to the root. Leaves that would hold more
+than twice ``LEAF`` words get new ones beside them, so an edit costs the same after any number of
+earlier ones.
 
 Byte-level BPE first splits a text into words and never merges across them, and every white
 space after another character starts a new word. Leaves end at such places, so the count of a
@@ -30,6 +32,23 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 TREE = T.StructType([T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("chars", "tokens")])
 
 
+def _spread(pieces: np.ndarray, leaves: int) -> np.ndarray:
+    """Sums over consecutive pieces, dealt out evenly to so many leaves."""
+    bounds = np.arange(leaves + 1) * len(pieces) // max(leaves, 1)
+    return np.diff(np.concatenate([[0], np.cumsum(pieces)])[bounds]).astype(np.int32)
+
+
+def _sums(leaves: np.ndarray) -> np.ndarray:
+    """The tree over the leaves' tokens: node i has children 2i and 2i + 1, node 1 the total."""
+    width = 1 << max(0, len(leaves) - 1).bit_length()
+    sums = np.zeros(2 * width, np.int32)
+    sums[width : width + len(leaves)] = leaves
+    while width > 1:
+        sums[width // 2 : width] = sums[width : 2 * width].reshape(-1, 2).sum(axis=1)
+        width //= 2
+    return sums
+
+
 class TokenCounter:
     """Counts tokens word by word, remembering up to ``remember`` words."""
 
@@ -52,24 +71,15 @@ class TokenCounter:
         return np.fromiter(map(len, found), np.int32, n), np.fromiter(map(known.__getitem__, found), np.int32, n)
 
     def tree(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Characters of each leaf, and the tree of token sums: node i has children 2i, 2i + 1."""
+        """Characters of each leaf, and the tree of token sums."""
         chars, tokens = self.pieces(text or "")
-        starts = np.arange(0, len(chars), LEAF)
-        if len(starts):
-            chars, tokens = np.add.reduceat(chars, starts), np.add.reduceat(tokens, starts)
-        width = 1 << max(0, len(starts) - 1).bit_length()
-        sums = np.zeros(2 * width, np.int32)
-        sums[width : width + len(tokens)] = tokens
-        while width > 1:
-            sums[width // 2 : width] = sums[width : 2 * width].reshape(-1, 2).sum(axis=1)
-            width //= 2
-        return chars, sums
+        return _spread(chars, -(-len(chars) // LEAF)), _sums(_spread(tokens, -(-len(tokens) // LEAF)))
 
     def edit(self, text: str, chars: np.ndarray, sums: np.ndarray, edits: list[tuple]) -> tuple:
         """Apply edits (start, end, new text), in order and apart, to a text and its tree.
 
         Returns the new text, its leaves' characters and sums, and how many characters were
-        encoded. A re-encoded stretch is kept in its first leaf; its others become empty.
+        encoded.
         """
         chars, sums = chars.copy(), sums.copy()
         if not len(chars):
@@ -80,15 +90,18 @@ class TokenCounter:
         stretches: list[list] = []  # first leaf, last leaf, edits
         for start, end, new in edits:
             a = max(0, min(last, int(np.searchsorted(ends, start, "right"))) - 1)
+            b = min(last, int(np.searchsorted(ends, end, "right")) + 1)
             while a and not chars[a]:  # emptied by an earlier edit
                 a -= 1
-            b = min(last, int(np.searchsorted(ends, end, "right")) + 1)
+            while b < last and not chars[b]:
+                b += 1
             if stretches and a <= stretches[-1][1] + 1:
                 stretches[-1][1] = max(b, stretches[-1][1])
                 stretches[-1][2].append((start, end, new))
             else:
                 stretches.append([a, b, [(start, end, new)]])
         out, at, encoded, width = [], 0, 0, len(sums) // 2
+        grown = []  # first leaf, last leaf, characters and tokens of the more leaves that replace them
         for a, b, some in stretches:
             first, stop = int(ends[a] - chars[a]), int(ends[b])
             parts, here = [], first
@@ -99,15 +112,24 @@ class TokenCounter:
             out += [text[at:first], fresh]
             at = stop
             encoded += len(fresh)
-            tokens = sums[width + a : width + b + 1].copy()
-            chars[a : b + 1] = 0
-            chars[a] = len(fresh)
-            tokens = np.negative(tokens)
-            tokens[0] += int(self.pieces(fresh)[1].sum())
-            for leaf, change in zip(range(width + a, width + b + 1), tokens.tolist()):
+            sizes, tokens = self.pieces(fresh)
+            leaves = b - a + 1
+            if len(sizes) > 2 * LEAF * leaves:
+                leaves = -(-len(sizes) // LEAF)
+                grown.append((a, b, _spread(sizes, leaves), _spread(tokens, leaves)))
+                continue
+            chars[a : b + 1] = _spread(sizes, leaves)
+            changes = _spread(tokens, leaves) - sums[width + a : width + b + 1]
+            for leaf, change in zip(range(width + a, width + b + 1), changes.tolist()):
                 while leaf and change:
                     sums[leaf] += change
                     leaf //= 2
+        if grown:
+            tokens = sums[width : width + len(chars)]
+            for a, b, more_chars, more_tokens in reversed(grown):
+                chars = np.concatenate([chars[:a], more_chars, chars[b + 1 :]])
+                tokens = np.concatenate([tokens[:a], more_tokens, tokens[b + 1 :]])
+            sums = _sums(tokens)
         return "".join([*out, text[at:]]), chars, sums, encoded
 
 
@@ -145,12 +167,18 @@ def recount_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     ``edits`` is an array of (start, end, text): characters from start to end (from 0, end
     excluded) give way to the text. Edits are taken in order; one that overlaps an earlier one
-    or lies outside the text is cut to what is left. Adds new_token_tree, new_n_tokens and
-    encoded_chars, the characters encoded again. A null ``edits`` changes nothing.
+    or lies outside the text is cut to what is left. Adds new_text, new_token_tree, new_n_tokens
+    and encoded_chars, the characters encoded again; columns already named so are replaced, all
+    others stay. A null ``edits`` changes nothing; a null text counts as empty. An empty table
+    gives an empty one.
     """
     with open(ranks_path, "rb") as f:
         ranks = f.read()
-    fields = [T.StructField("tree", TREE), T.StructField("encoded_chars", T.LongType())]
+    fields = [
+        T.StructField("new_text", T.StringType()),
+        T.StructField("new_token_tree", TREE),
+        T.StructField("encoded_chars", T.LongType()),
+    ]
 
     @F.pandas_udf(T.StructType(fields))
     def update(texts: pd.Series, trees: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
@@ -161,15 +189,10 @@ def recount_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
                 start = min(max(e["start"], at), len(text))
                 at = min(max(e["end"], start), len(text))
                 clean.append((start, at, e["text"] or ""))
-            _, chars, sums, n = counter.edit(text, np.asarray(chars), np.asarray(sums), clean)
-            out.append(({"chars": chars, "tokens": sums}, n))
-        return pd.DataFrame(out, columns=["tree", "encoded_chars"])
-
-    found = docs.withColumn("_new", update("text", "token_tree", "edits"))
-    return found.withColumns(
-        {
-            "new_token_tree": F.col("_new.tree"),
-            "new_n_tokens": F.col("_new.tree.tokens")[1],
-            "encoded_chars": F.col("_new.encoded_chars"),
-        }
-    ).drop("_new")
+            text, chars, sums, n = counter.edit(text, np.asarray(chars), np.asarray(sums), clean)
+            out.append((text, {"chars": chars, "tokens": sums}, n))
+        return pd.DataFrame(out, columns=[f.name for f in fields])
+
+    kept = docs.drop("new_text", "new_token_tree", "new_n_tokens", "encoded_chars")
+    found = kept.select(F.struct("*").alias("row"), update("text", "token_tree", "edits").alias("new"))
+    return found.select("row.*", "new.*", F.col("new.new_token_tree.tokens")[1].alias("new_n_tokens"))

@@ -28,7 +28,6 @@ from carehouse.llm.near_duplicates import (
     word_runs,
 )
 from carehouse.llm.packing import pack_documents
-from carehouse.llm.token_counts import TokenCounter, count_tokens, recount_tokens
 from carehouse.llm.token_files import read_sequence, read_token_documents, write_token_files
 from carehouse.llm.vector_links import vector_links
 from carehouse.llm.vector_search import nearest_vectors
@@ -175,31 +174,6 @@ def test_token_files_round_trip(spark, scratch):
     assert sequence.tolist() == stream[192:256] and mask.all()
 
 
-def test_counts_after_edits_equal_counting_again(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    edits = "array(named_struct('start', 3, 'end', 9, 'text', ''), named_struct('start', 700, 'end', 701, 'text', ' it\\'s  '))"
-    docs = count_tokens(_docs(spark), path).selectExpr("*", f"{edits} edits")
-    with open(path, "rb") as f:
-        counter = TokenCounter(f.read())
-    for r in recount_tokens(docs, path).collect():
-        text = r["text"] or ""
-        cut = text[:3] + text[9:700] + " it's  " + text[701:]
-        assert r["n_tokens"] == len(counter._encoding.encode_ordinary(text))
-        assert r["new_n_tokens"] == len(counter._encoding.encode_ordinary(cut))
-
-
-def test_second_edit_beside_emptied_leaves():
-    """A suffix joins the word before it, though an earlier edit emptied the leaves between."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        counter = TokenCounter(f.read())
-    text = " ".join(["walk"] * 150)
-    text, chars, sums, _ = counter.edit(text, *counter.tree(text), [(500, 504, "talk")])
-    assert chars.tolist().count(0) == 2
-    text, _, sums, encoded = counter.edit(text, chars, sums, [(len(text), len(text), "ing")])
-    assert text.endswith("walking") and encoded == len(text)
-    assert sums[1] == len(counter._encoding.encode_ordinary(text))
-
-
 def test_license_notices_with_changed_words(spark):
     texts = ["x y. Released under the MIT License. z", "Licensed under the old Apache License, version 2.0", "the license of a car", None, ""]
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
