@@ -77,12 +77,12 @@ def _batch(spark: SparkSession, folder: str) -> FeedBatch:
     )
 
 
-def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, purpose: str, buckets: int | None = None) -> Warehouse:
     """An empty warehouse database in a fresh folder under the shared checkpoint folder."""
     configure(spark)
     location = work_dir(spark, purpose)
     name = f"carehouse_{purpose}_{uuid.uuid4().hex[:10]}"
-    return Warehouse(spark, name, location)
+    return Warehouse(spark, name, location, buckets)
 
 
 def published_from_stored(spark: SparkSession, folder: str, purpose: str, names=WAREHOUSE_TABLES) -> PublishedWarehouse:
@@ -221,6 +221,20 @@ def star_join_wide(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BUCKET_ROWS = 5_000_000
+
+
+def star_join_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the warehouse in buckets by measure id; its wide star join, which then shuffles nothing."""
+    facts = _t(spark, folder, "urgence_covid").count()
+    wh = new_warehouse(spark, "bucketed", buckets=max(8, facts // BUCKET_ROWS))
+    wh.import_tables(read_warehouse(spark, folder))
+    t = wh.tables()
+    return star.star_join_bucketed(
+        t["urgence_covid"], t["passage"], t["hospitalisation"], t["departement"], t["age"]
+    )
+
+
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     return star.calendar_parts(_t(spark, folder, "urgence_covid"))
 

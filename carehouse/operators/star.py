@@ -108,6 +108,40 @@ def star_join_wide(
     wide = join_visit_measures(fact, passage).join(
         hospitalisation.select("id_hospitalisation", *ADMISSION_COLUMNS), "id_hospitalisation"
     )
+    return _with_dimensions(wide, departement, age)
+
+
+def join_bucketed_measures(fact: DataFrame, passage: DataFrame, hospitalisation: DataFrame) -> DataFrame:
+    """Facts with all nine counts, without a shuffle if the tables are stored in buckets by measure id.
+
+    Loads give a fact's two measure rows the same id, so both are found in the fact's own
+    bucket. Facts whose two ids differ (imported from elsewhere) are joined apart, by shuffle.
+    """
+    admissions = hospitalisation.select("id_hospitalisation", *ADMISSION_COLUMNS)
+    visits = passage.select("id_passage", *VISIT_COLUMNS)
+    in_place = fact.where("id_hospitalisation = id_passage")
+    in_place = in_place.join(visits, "id_passage").join(admissions.withColumnRenamed("id_hospitalisation", "id_passage"), "id_passage")
+    columns = [*FACT_COLUMNS, *VISIT_COLUMNS, *ADMISSION_COLUMNS]
+    elsewhere = fact.where("id_hospitalisation <> id_passage")
+    if elsewhere.isEmpty():  # reads two columns of the facts
+        return in_place.select(*columns)
+    elsewhere = elsewhere.join(visits, "id_passage").join(admissions, "id_hospitalisation")
+    return in_place.select(*columns).unionByName(elsewhere.select(*columns))
+
+
+def star_join_bucketed(
+    fact: DataFrame,
+    passage: DataFrame,
+    hospitalisation: DataFrame,
+    departement: DataFrame,
+    age: DataFrame,
+) -> DataFrame:
+    """``star_join_wide`` for tables stored in buckets by measure id."""
+    return _with_dimensions(join_bucketed_measures(fact, passage, hospitalisation), departement, age)
+
+
+def _with_dimensions(wide: DataFrame, departement: DataFrame, age: DataFrame) -> DataFrame:
+    """Facts and measures with the names of their department, region and age band."""
     wide = join_lookup(
         wide, departement.select("num_departement", "nom_departement", "nom_region"), "num_departement"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carehouse.functions.joins import broadcast_if_small
+from carehouse.functions.joins import broadcast_if_small, join_id_ranges
 from carehouse.operators.keys import assign_surrogate_keys
 from carehouse.plans.load import FeedBatch, prepare_load, write_keyed
 from carehouse.plans.state import StoredState
@@ -35,8 +35,7 @@ def partial_rows(warehouse: Warehouse, table: str, log: DataFrame) -> DataFrame:
     key = PRIMARY_KEYS[table]
     orphans = warehouse.table(table).select(F.col(key).alias("id"), "year")
     orphans = orphans.join(warehouse.table("urgence_covid").select(F.col(key).alias("id")), "id", "left_anti")
-    stopped = broadcast_if_small(log.where("state = 'started'").select("first_id", "last_id"))
-    return orphans.join(stopped, F.col("id").between(F.col("first_id"), F.col("last_id")), "left_semi")
+    return join_id_ranges(orphans, "id", log.where("state = 'started'").select("first_id", "last_id"), "left_semi")
 
 
 def resume_load(warehouse: Warehouse, batch: FeedBatch, log: StoredState) -> DataFrame:

@@ -10,6 +10,10 @@ design are jobs in ``carehouse.operators.quality``.
 Writes go measure tables first and the fact table last: an interrupted append leaves
 only measure rows no fact points to (``find_orphan_measures`` lists them). These
 tables change one after the other; ``carehouse.plans.published`` changes all at once.
+
+A warehouse with ``buckets`` also stores facts and measures in so many buckets by measure id.
+A fact and its measures then lie in the same bucket, and joining them shuffles nothing. Take
+about one bucket for each 500 MB of the largest table: a bucket is read by one task.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ from carehouse.schemas import (
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# What a bucketed table is dealt out by: facts go where their visit measures are.
+BUCKETED_BY = {"passage": "id_passage", "hospitalisation": "id_hospitalisation", "urgence_covid": "id_passage"}
+
 # Drop order: the fact table first, since it references all the others.
 DROP_ORDER = ["urgence_covid", "passage", "hospitalisation", "age", "departement"]
 
@@ -94,15 +101,17 @@ class Warehouse(WarehouseTables):
 
     ``location`` places the database's managed tables in a chosen folder (a shared
     file system on a cluster); without it the catalog's default warehouse folder is
-    used.
+    used. ``buckets`` applies to tables that ``create`` makes; open a stored warehouse with
+    the number it was made with.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, buckets: int | None = None):
         if not _NAME.match(database):
             raise ValueError(f"not a plain database name: {database!r}")
         self.spark = spark
         self.database = database
         self.location = location
+        self.buckets = buckets
 
     # -- naming and reading -------------------------------------------------------
 
@@ -132,6 +141,8 @@ class Warehouse(WarehouseTables):
             if self.exists(name):
                 continue
             partition = " PARTITIONED BY (`year`)" if name in LARGE_TABLES else ""
+            if self.buckets and name in LARGE_TABLES:
+                partition += f" CLUSTERED BY (`{BUCKETED_BY[name]}`) INTO {int(self.buckets)} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) "
                 f"USING parquet{partition}"
@@ -172,6 +183,9 @@ class Warehouse(WarehouseTables):
     def _insert(self, name: str, rows: DataFrame, replaces: str, overwrite: bool) -> None:
         """Insert by column name; overwriting replaces the table ('static') or the years in ``rows``."""
         ordered = rows.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
+        if self.buckets and name in LARGE_TABLES:
+            # One task a bucket, so a load adds one file to each bucket and year.
+            ordered = ordered.repartition(self.buckets, BUCKETED_BY[name])
         setting = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(setting)
         self.spark.conf.set(setting, replaces)

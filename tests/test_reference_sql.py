@@ -60,6 +60,7 @@ CASES = [
     (jobs.join_departments, star_sql.FACTS_WITH_DEPARTMENTS_SQL),
     (jobs.join_age_bands, star_sql.FACTS_WITH_AGE_BANDS_SQL),
     (jobs.star_join_wide, star_sql.WIDE_STAR_SQL),
+    (jobs.star_join_bucketed, star_sql.WIDE_STAR_SQL),
     (jobs.grouped_sums, star_sql.VISITS_BY_YEAR_AND_AGE_SQL),
     (jobs.calendar_parts, star_sql.CALENDAR_PARTS_SQL),
     (jobs.admission_ratio_per_row, star_sql.ADMISSION_RATIO_PER_ROW_SQL),
