@@ -12,12 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carehouse.functions.joins import broadcast_if_small
 from carehouse.llm.centroids import cluster_totals, cluster_vectors
 from carehouse.llm.fill_in_middle import fill_in_middle, restored_text
 from carehouse.llm.language_id import identify_languages, train_language_model
 from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, word_count
-from carehouse.llm.near_duplicates import near_duplicate_groups
+from carehouse.llm.near_duplicates import MOST_BROADCAST, linked_texts, near_duplicate_groups, text_key
 from carehouse.llm.packing import pack_documents
 from carehouse.llm.quality_votes import score_quality, train_quality_model
 from carehouse.llm.token_files import read_token_documents, write_token_files
@@ -48,10 +49,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into sequences of 2,048 words; exact copies never share one."""
+    """Every document packed into sequences of 2,048 words; copies and near copies never share one."""
     docs = read_table(spark, folder, "documents")
-    cluster = F.xxhash64("text").alias("cluster")
-    return pack_documents(docs.select("doc_id", "source", word_count("text").alias("size"), cluster))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), text_key().alias("key"))
+    # Sent to all tasks when counted small, so that the copies of one text needn't meet in a task.
+    groups = broadcast_if_small(linked_texts(docs), MOST_BROADCAST)
+    cluster = F.coalesce("group", "key").alias("cluster")
+    return pack_documents(sized.join(groups, "key", "left").select("doc_id", "source", "size", cluster))
 
 
 def held_out(parts: int = 3, part: int = 1) -> Column:

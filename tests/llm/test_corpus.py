@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carehouse.llm.chat_format import conversation_digests, format_conversations, read_conversations
 from carehouse.llm.components import connected_components
+from carehouse.llm.jobs import packed_sequences
 from carehouse.llm.language_id import identify_languages, train_language_model
 from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, source_targets, word_count
@@ -154,6 +155,15 @@ def test_packing_respects_room_and_conflicts(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    _docs(spark).write.parquet(f"{scratch}/documents.parquet")
+    groups = near_duplicate_groups(_docs(spark)).toPandas().drop_duplicates("doc_id")
+    packed = packed_sequences(spark, scratch).toPandas().dropna(subset=["bin_id", "doc_id"])
+    packed = packed.merge(groups, on="doc_id")
+    near = packed[packed["group_rows"] > 1]
+    assert len(near) > 60 and not near.duplicated(["bin_id", "group_id"]).any()
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
