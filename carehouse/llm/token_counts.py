@@ -52,7 +52,7 @@ def _sums(leaves: np.ndarray) -> np.ndarray:
 class TokenCounter:
     """Counts tokens word by word, remembering up to ``remember`` words."""
 
-    def __init__(self, ranks: bytes, remember: int = 500_000):
+    def __init__(self, ranks: bytes, remember: int = 100_000):
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
