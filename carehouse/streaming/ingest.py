@@ -1,9 +1,11 @@
 """Streaming ingestion of feed deliveries, and running daily totals per region.
 
-Deliveries land as files in a folder, one file per delivery, holding that delivery's
-raw lines (the 18 feed columns as text, ``delivery_id``, ``line_no``). Spark's file
+Deliveries land as files in a folder, each file holding all raw lines of one or more
+deliveries (the 18 feed columns as text, ``delivery_id``, ``line_no``). Spark's file
 source reads them in arrival order and never splits a file across micro-batches, so
-each delivery is judged whole. The manifest is read again for every micro-batch; a delivery
+each delivery is judged whole. Every micro-batch has a fixed cost of some dozens of small
+jobs; bound it by bytes rather than by files, so that a backlog of many small files takes
+few micro-batches. The manifest is read again for every micro-batch; a delivery
 that it doesn't list yet stops the query before anything of the batch is committed, and a
 restart takes the batch up again, so no delivery is lost.
 
@@ -54,11 +56,21 @@ REGION_COUNTS = {
 }
 
 
-def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed feed lines; each file is one whole delivery."""
+def feed_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """A stream of landed feed lines; each file holds whole deliveries.
+
+    A micro-batch takes up to so many files or bytes (at least one file); give one limit only.
+    """
     reader = spark.readStream.schema(LANDED_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(landing)
 
 
@@ -99,37 +111,34 @@ def ingest_feed_stream(
     known = known_departments(departement, departements_src)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read by every step below
-        try:
-            ids = batch.select("delivery_id").distinct()
-            now = deliveries()
-            absent = [r[0] for r in ids.join(now, "delivery_id", "left_anti").take(5)]
-            if absent:
-                raise MissingManifestError(f"no manifest row yet for deliveries {absent}")
-            manifest = now.join(ids, "delivery_id", "left_semi")
-            decisions = delivery_decisions(batch, manifest, known, age)
-            decisions.write.mode("overwrite").parquet(_batch_path(output, "decisions", batch_id))
-            decided = batch.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
-            accepted = clean_feed(accepted_lines(batch, decided))
-            accepted.write.mode("overwrite").parquet(_batch_path(output, "accepted", batch_id))
-            if departments is not None:
-                sums = _region_sums(accepted, departments)
-                sums.write.mode("overwrite").parquet(_batch_path(output, "region_sums", batch_id))
-            rejected = decided.where(~F.col("accepted")).select("delivery_id")
-            quarantined = quarantine_lines(batch.join(rejected, "delivery_id", "left_semi"), known, age)
-            headers = check_feed_header(manifest.join(rejected, "delivery_id", "left_semi"))
-            header_rows = headers.select(
-                "delivery_id",
-                F.lit(None).cast("int").alias("line_no"),
-                F.lit("header").alias("rule"),
-                F.explode("missing_columns").alias("column_name"),
-                F.lit(None).cast("string").alias("raw_value"),
-            )
-            quarantined.unionByName(header_rows).write.mode("overwrite").parquet(
-                _batch_path(output, "quarantine", batch_id)
-            )
-        finally:
-            batch.unpersist()
+        ids = batch.select("delivery_id").distinct()
+        now = deliveries()
+        absent = [r[0] for r in ids.join(now, "delivery_id", "left_anti").take(5)]
+        if absent:
+            raise MissingManifestError(f"no manifest row yet for deliveries {absent}")
+        manifest = now.join(ids, "delivery_id", "left_semi")
+        decisions = delivery_decisions(batch, manifest, known, age)
+        decisions.write.mode("overwrite").parquet(_batch_path(output, "decisions", batch_id))
+        decided = batch.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
+        accepted = clean_feed(accepted_lines(batch, decided))
+        accepted.write.mode("overwrite").parquet(_batch_path(output, "accepted", batch_id))
+        if departments is not None:
+            written = batch.sparkSession.read.schema(accepted.schema).parquet(_batch_path(output, "accepted", batch_id))
+            sums = _region_sums(written, departments)
+            sums.write.mode("overwrite").parquet(_batch_path(output, "region_sums", batch_id))
+        rejected = decided.where(~F.col("accepted")).select("delivery_id")
+        quarantined = quarantine_lines(batch.join(rejected, "delivery_id", "left_semi"), known, age)
+        headers = check_feed_header(manifest.join(rejected, "delivery_id", "left_semi"))
+        header_rows = headers.select(
+            "delivery_id",
+            F.lit(None).cast("int").alias("line_no"),
+            F.lit("header").alias("rule"),
+            F.explode("missing_columns").alias("column_name"),
+            F.lit(None).cast("string").alias("raw_value"),
+        )
+        quarantined.unionByName(header_rows).write.mode("overwrite").parquet(
+            _batch_path(output, "quarantine", batch_id)
+        )
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -85,3 +85,19 @@ def test_delivery_before_its_manifest_row_is_loaded_later(spark, tmp_path):
         _ingest(spark, folder, landing, out, checkpoint, lambda: read_table(spark, folder, "deliveries").where("delivery_id = 2"))
     _ingest(spark, folder, landing, out, checkpoint)
     assert _totals(spark, out) == TOTALS
+
+
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path):
+    folder = write_inputs(spark, str(tmp_path / "in"), _three_deliveries())
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    for delivery in (1, 2, 3):
+        _land(spark, folder, landing, delivery)
+    t = {n: read_table(spark, folder, n) for n in ("deliveries", "departement", "departements_src", "age")}
+    ingest_feed_stream(
+        feed_stream(spark, landing + "/*/*.parquet", max_bytes_per_trigger=1 << 20), lambda: t["deliveries"],
+        t["departement"], t["departements_src"], t["age"], out, checkpoint,
+        jobs.known_departments_named(t["departement"], t["departements_src"]),
+    ).awaitTermination()
+    assert os.listdir(os.path.join(out, "decisions")) == ["batch_id=0"]
+    assert spark_rows(read_accepted(spark, out)) == spark_rows(jobs.clean_feed(spark, folder).where("delivery_id IN (1, 3)"))
+    assert _totals(spark, out) == TOTALS
