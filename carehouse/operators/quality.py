@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carehouse.functions.joins import broadcast_if_small
+from carehouse.functions.joins import broadcast_if_small, join_large
 from carehouse.functions.parsing import is_bad_date, is_bad_int32, is_missing, too_long
 from carehouse.schemas import (
     ALL_AGES_CODE,
@@ -160,16 +160,13 @@ def find_orphan_measures(
         ("passage", passage, "id_passage"),
         ("hospitalisation", hospitalisation, "id_hospitalisation"),
     ):
-        per_id = (
-            table.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("id"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        referenced = fact.select(F.col(key).alias("id")).where(F.col("id").isNotNull())
+        ids, referenced = (t.select(F.col(key).alias("id")).where(F.col("id").isNotNull()) for t in (table, fact))
+        # Nearly every id is its own group, so only those left over are grouped.
+        orphans = join_large(ids, referenced, "id", "left_anti")
         frames.append(
-            per_id.join(referenced, "id", "left_anti").select(
-                F.lit(name).alias("table_name"), "id", "rows"
-            )
+            orphans.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "id", "rows")
         )
     return _union(frames)
 
