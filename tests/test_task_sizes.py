@@ -4,6 +4,7 @@ import re
 
 from helpers import spark_rows
 
+from carehouse import jobs
 from carehouse.functions import joins
 from carehouse.operators.quality import find_orphan_measures
 
@@ -17,3 +18,8 @@ def test_orphan_search_deals_ids_out_by_their_number(spark, monkeypatch):
     assert spark_rows(found) == [("hospitalisation", 2, 1), ("passage", 98, 1), ("passage", 99, 3)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(id#\d+L, 11\)", plan)
+
+
+def test_buckets_keep_their_size_as_the_facts_grow():
+    for facts in (1_000, 25_000_000, 150_000_000):
+        assert facts / jobs.bucket_count(facts) < 1_100_000
