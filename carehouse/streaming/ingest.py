@@ -31,15 +31,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carehouse.functions.joins import join_lookup
-from carehouse.operators.clean import clean_feed
+from carehouse.operators.clean import drop_act_columns
 from carehouse.operators.headers import check_feed_header
 from carehouse.operators.validate import (
     accepted_lines,
-    delivery_decisions,
+    broken_lines,
+    checked_decisions,
+    checked_lines,
     known_departments,
     quarantine_lines,
 )
 from carehouse.schemas import CLEAN_FEED_SCHEMA, FEED_COLUMNS
+from carehouse.session import WorkArea
 
 LANDED_FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
@@ -111,23 +114,28 @@ def ingest_feed_stream(
     known = known_departments(departement, departements_src)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("delivery_id").distinct()
+        with WorkArea(batch.sparkSession, "micro-batch") as area:
+            # A micro-batch is read from its files each time it is used, so it is used once.
+            write_outputs(area.stage(checked_lines(batch, known, age), "lines"), batch_id)
+
+    def write_outputs(checked: DataFrame, batch_id: int) -> None:
+        ids = checked.select("delivery_id").distinct()
         now = deliveries()
         absent = [r[0] for r in ids.join(now, "delivery_id", "left_anti").take(5)]
         if absent:
             raise MissingManifestError(f"no manifest row yet for deliveries {absent}")
         manifest = now.join(ids, "delivery_id", "left_semi")
-        decisions = delivery_decisions(batch, manifest, known, age)
+        decisions = checked_decisions(checked, manifest)
         decisions.write.mode("overwrite").parquet(_batch_path(output, "decisions", batch_id))
-        decided = batch.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
-        accepted = clean_feed(accepted_lines(batch, decided))
+        decided = checked.sparkSession.read.parquet(_batch_path(output, "decisions", batch_id))
+        accepted = accepted_lines(checked.drop("broken"), decided)
         accepted.write.mode("overwrite").parquet(_batch_path(output, "accepted", batch_id))
         if departments is not None:
-            written = batch.sparkSession.read.schema(accepted.schema).parquet(_batch_path(output, "accepted", batch_id))
+            written = checked.sparkSession.read.schema(accepted.schema).parquet(_batch_path(output, "accepted", batch_id))
             sums = _region_sums(written, departments)
             sums.write.mode("overwrite").parquet(_batch_path(output, "region_sums", batch_id))
         rejected = decided.where(~F.col("accepted")).select("delivery_id")
-        quarantined = quarantine_lines(batch.join(rejected, "delivery_id", "left_semi"), known, age)
+        quarantined = quarantine_lines(broken_lines(checked), known, age)
         headers = check_feed_header(manifest.join(rejected, "delivery_id", "left_semi"))
         header_rows = headers.select(
             "delivery_id",
@@ -140,7 +148,7 @@ def ingest_feed_stream(
             _batch_path(output, "quarantine", batch_id)
         )
 
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = drop_act_columns(lines).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
