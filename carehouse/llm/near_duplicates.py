@@ -23,7 +23,8 @@ throughout. A pair at the threshold shares no band about once in 20,000 cases.
 from __future__ import annotations
 
 import math
-import re
+from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -43,18 +44,42 @@ SIGNATURE, BAND = 125, 5
 COUNTED_BITS = 18
 #: Parities kept of a text's runs; a multiple of 64.
 PARITIES = 1024
+#: Runs of several texts whose signatures are computed together, about.
+HASHED_AT_ONCE = 40_000
 
-_WORD = re.compile(r"[^\W_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-# Chance of at most n darts in a unit cell (Poisson, mean 1).
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))  # _BASE * _INVERSE = 1 in 64 bits
+_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_SHIFTS = np.uint64(30), np.uint64(27), np.uint64(31)
+# Chance of at most n darts in a unit cell (Poisson, mean 1), and the darts for each value of 16 random bits.
 _DARTS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
+_DARTS = np.searchsorted(_DARTS_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int8)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> _SHIFTS[0])
+    x *= _FACTORS[0]
+    x ^= x >> _SHIFTS[1]
+    x *= _FACTORS[1]
+    x ^= x >> _SHIFTS[2]
+    return x
+
+
+@cache
+def _in_words() -> np.ndarray:
+    """For each code point whether it is a letter or digit."""
+    return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on; kept for texts of ordinary length."""
+    return _ordinary_powers(base)[:n] if n <= 1 << 14 else np.multiply.accumulate(np.full(n, base))
+
+
+@cache
+def _ordinary_powers(base: np.uint64) -> np.ndarray:
+    return np.multiply.accumulate(np.full(1 << 14, base))
 
 
 def word_runs(text: str | None, words: int = RUN_WORDS) -> np.ndarray:
@@ -62,63 +87,74 @@ def word_runs(text: str | None, words: int = RUN_WORDS) -> np.ndarray:
 
     Punctuation is left out. A text with fewer words is one run; one without words has none.
     """
-    from xxhash import xxh3_64_intdigest
-
-    found = _WORD.findall((text or "").lower())
-    if not found:
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = _in_words()[codes]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if not len(edges):
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
-    runs = np.zeros(max(1, len(codes) - words + 1), np.uint64)
-    for i in range(min(words, len(codes))):
-        runs = runs * _BASE + codes[i : i + len(runs)]
+    # A word's hash is a polynomial of its code points: the difference of two running sums, moved to power 1.
+    start, end = edges[::2], edges[1::2]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
+    found = _mixed((sums[end] - sums[start]) * _powers(_INVERSE, len(codes))[start])
+    runs = np.zeros(max(1, len(found) - words + 1), np.uint64)
+    for i in range(min(words, len(found))):
+        runs = runs * _BASE + found[i : i + len(runs)]
     return np.sort(_mixed(runs))
 
 
 def dart_signature(items: np.ndarray, weights: np.ndarray, size: int = SIGNATURE) -> np.ndarray:
     """The earliest dart of each of ``size`` coordinates over the items' weighted regions."""
-    signature, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
-    if not len(items):
-        return signature
+    return dart_signatures(items, weights, np.array([len(items)]), size)[0]
+
+
+def dart_signatures(items: np.ndarray, weights: np.ndarray, counts: np.ndarray, size: int = SIGNATURE) -> np.ndarray:
+    """The signatures of several texts, one a row; ``counts`` says how many of the items each text has."""
+    signature, filled = np.zeros(len(counts) * size, np.uint64), np.zeros(len(counts) * size, bool)
+    text = np.repeat(np.arange(len(counts)), counts)
+    # So many darts leave a coordinate without one in about one of ten documents.
+    enough = size * (math.log(size) + 2) / np.maximum(np.bincount(text, weights, len(counts)), 1)
+    start, span = np.zeros(len(counts), np.int64), np.ceil(enough).astype(np.int64)
     levels = np.ceil(weights).astype(np.int64)
-    item = np.repeat(items, levels)
+    item, text = np.repeat(items, levels), np.repeat(text, levels)
     level = np.arange(len(item)) - np.repeat(np.cumsum(levels) - levels, levels)
     height = np.repeat(weights, levels) - level  # of the region within its unit cell
     cells = _mixed(item + level.astype(np.uint64) * _BASE)
-    # So many darts leave a coordinate without one in about one of ten documents.
-    enough = size * (math.log(size) + 2) / float(weights.sum())
-    start, span = 0, max(1, math.ceil(enough))
-    while not filled.all():
-        times = np.arange(start, start + span, dtype=np.uint64)
-        cell = _mixed(cells[:, None] ^ _mixed(times + np.uint64(1))[None, :]).ravel()
-        n = np.searchsorted(_DARTS_AT_MOST, (cell >> np.uint64(11)) * 2.0**-53)
+    while len(cells):
+        # Each cell at every time of its text's span.
+        times = span[text]
+        own = np.repeat(np.arange(len(cells)), times)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(times) - times - start[text], times)
+        cell = _mixed(cells[own] ^ _mixed(np.arange(1, at.max() + 2, dtype=np.uint64))[at])
+        n = _DARTS[cell >> np.uint64(48)]
         hit = np.flatnonzero(n)
         n = n[hit]
         which = np.repeat(hit, n)
-        nth = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-        dart = _mixed(cell[which] + (nth.astype(np.uint64) + np.uint64(1)) * _BASE)
+        nth = np.arange(1, len(which) + 1) - np.repeat(np.cumsum(n) - n, n)
+        dart = _mixed(cell[which] + nth.astype(np.uint64) * _BASE)
         place = _mixed(dart)
-        time = which % span + (place >> np.uint64(32)) * 2.0**-32
-        inside = (place & np.uint64(0xFFFFFFFF)) * 2.0**-32 < height[which // span]
-        for early in (inside & (time < enough), inside) if start == 0 and enough < 1 else (inside,):
-            chosen = np.flatnonzero(early)
-            chosen = chosen[np.argsort(-time[chosen], kind="stable")]
-            coordinate = (dart[chosen] % np.uint64(size)).astype(np.int64)
-            free = ~filled[coordinate]
-            # Of several darts for a coordinate the last written stays: the earliest.
-            signature[coordinate[free]] = dart[chosen[free]]
-            filled[coordinate] = True
-            if filled.all():
-                break
+        inside = np.flatnonzero((place & np.uint64(0xFFFFFFFF)) * 2.0**-32 < height[own[which]])
+        dart, which = dart[inside], which[inside]
+        time = at[which] + (place[inside] >> np.uint64(32)) * 2.0**-32
+        coordinate = text[own[which]] * size + (dart % np.uint64(size)).astype(np.int64)
+        earliest = np.full(len(signature), np.inf)
+        np.minimum.at(earliest, coordinate, time)
+        first = (time == earliest[coordinate]) & ~filled[coordinate]
+        signature[coordinate[first]] = dart[first]
+        filled[coordinate] = True
+        rest = ~filled.reshape(-1, size).all(axis=1)[text]
+        cells, height, text = cells[rest], height[rest], text[rest]
         start, span = start + span, span * 2
-    return signature
+    return signature.reshape(-1, size)
 
 
 def bands(signature: np.ndarray, rows: int = BAND) -> np.ndarray:
     """One 64-bit value for each band of ``rows`` coordinates, the band's number included."""
-    parts = signature.reshape(-1, rows)
-    out = np.arange(len(parts), dtype=np.uint64)
+    parts = signature.reshape(*signature.shape[:-1], -1, rows)
+    out = np.arange(parts.shape[-2], dtype=np.uint64)
     for i in range(rows):
-        out = _mixed(out * _BASE + parts[:, i])
+        out = _mixed(out * _BASE + parts[..., i])
     return out
 
 
@@ -136,14 +172,32 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 _LONGS = T.ArrayType(T.LongType())
 
 
+def bands_of_texts(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """The bands of each text, none for one without words; short texts are hashed many at once."""
+    out, waiting, size = [], [], 0
+
+    def hash_waiting() -> None:
+        items, weights = (np.concatenate(x) for x in zip(*waiting))
+        counts = np.array([len(x) for x, _ in waiting])
+        found = bands(dart_signatures(items, weights.astype(float), counts))
+        out.extend(x if n else x[:0] for x, n in zip(found, counts))
+        waiting.clear()
+
+    for text in texts:
+        runs = word_runs(text)
+        waiting.append(np.unique(runs, return_counts=True))
+        size += max(len(runs), 1000)
+        if size > HASHED_AT_ONCE:
+            hash_waiting()
+            size = 0
+    if waiting:
+        hash_waiting()
+    return out
+
+
 @F.pandas_udf(_LONGS)
 def _bands_of(texts: pd.Series) -> pd.Series:
-    out = []
-    for text in texts:
-        items, counts = np.unique(word_runs(text), return_counts=True)
-        found = bands(dart_signature(items, counts.astype(float))) if len(items) else items
-        out.append(found.view(np.int64))
-    return pd.Series(out)
+    return pd.Series([x.view(np.int64) for x in bands_of_texts(texts)])
 
 
 @F.pandas_udf(_LONGS)

@@ -20,6 +20,7 @@ from carehouse.llm.license_scan import scan_licenses
 from carehouse.llm.mixing import mixture, source_targets, word_count
 from carehouse.llm.near_duplicates import (
     bands,
+    bands_of_texts,
     dart_signature,
     drop_near_duplicates,
     near_duplicate_groups,
@@ -63,6 +64,16 @@ def test_parities_differ_no_more_than_runs():
         assert 1.2 * apart <= differing <= 2 * apart
 
 
+def test_words_and_signatures_of_many_texts_at_once():
+    """Words are runs of letters and digits; a text's bands don't depend on the texts hashed with it."""
+    texts = ["Ça_va?  ÉTÉ 2024, ß!", "one two three four five six", None, "...", "word " * 3000, "ab c " * 9, "a bc " * 9]
+    assert np.array_equal(word_runs(texts[0]), word_runs("ça va été 2024 ß"))
+    assert [len(word_runs(t)) for t in texts] == [1, 2, 0, 0, 2996, 14, 14]
+    assert not set(word_runs(texts[5]).tolist()) & set(word_runs(texts[6]).tolist())
+    together, alone = bands_of_texts(texts), [bands_of_texts([t])[0] for t in texts]
+    assert all(np.array_equal(a, b) for a, b in zip(together, alone)) and len(together[1]) == 25
+
+
 def test_one_pair_of_near_copies_in_large_mixed_buckets(spark):
     """The pair shares bands only with many texts that have the same long passage, and is still found."""
     rng = np.random.default_rng(11)
