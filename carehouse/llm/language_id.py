@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carehouse.session import send_small_batches
+
 BITS = 18  # n-grams are told apart by so many bits of a hash
 UNDETERMINED = "und"
 _PART = 1 << 20
@@ -106,6 +108,7 @@ def train_language_model(docs: DataFrame, per_language: int = 250, landmarks: in
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    send_small_batches(docs.sparkSession)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     # A fifth more than wanted is let through, then cut to the bound.
     limits = [(lang, int(min(1.0, 1.2 * per_language / n) * (1 << 30))) for lang, n in counts.items()]
@@ -123,6 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model
     knows no language. Other columns stay as they are.
     """
+    send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))

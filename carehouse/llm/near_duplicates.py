@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from carehouse.functions.joins import broadcast_if_small
 from carehouse.llm.components import connected_components
-from carehouse.session import WorkArea, stage
+from carehouse.session import WorkArea, send_small_batches, stage
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -303,6 +303,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def linked_texts(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """The group of each text that shares a band with another one. Output: key, group."""
     spark = docs.sparkSession
+    send_small_batches(spark)
     keyed = docs.select(text_key().alias("key"), "text").where("key is not null")
     with WorkArea(spark, "near-duplicates") as area:
         signatures = keyed.select("key", _bands_of("text").alias("bands")).dropDuplicates(["key"])

@@ -33,6 +33,7 @@ from carehouse.llm.packing import pack_documents
 from carehouse.llm.token_files import read_sequence, read_token_documents, write_token_files
 from carehouse.llm.vector_links import vector_links
 from carehouse.llm.vector_search import nearest_vectors
+from carehouse.session import send_small_batches
 
 DOCS = "doc_id long, text string, lang string, source string, _key string, score int"
 SYLLABLES = {"xx": "ka lo mi ret sun", "yy": "bre tho ung isk vel"}
@@ -241,3 +242,15 @@ def test_conversations_survive_control_strings(spark):
         assert found[conv]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
         learned = "".join(t for r, t in turns if r == "assistant")
         assert (found[conv]["loss_chars"], found[conv]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for use in (drop_near_duplicates, lambda docs: identify_languages(docs, train_language_model(docs.limit(0)))):
+        spark.conf.unset(name)
+        use(_docs(spark, 9))
+        assert int(spark.conf.get(name)) == 1000
+    spark.conf.set(name, 10)
+    send_small_batches(spark)
+    assert spark.conf.get(name) == "10"
+    spark.conf.unset(name)
